@@ -29,5 +29,5 @@ def final(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_predictions(prediction_log(spark, data_dir))
 
 
-def every_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_predictions(prediction_log(spark, data_dir))
+def every_prediction(spark: SparkSession, data_dir: str, final_only: bool = False) -> DataFrame:
+    return all_predictions(prediction_log(spark, data_dir), final_only=final_only)

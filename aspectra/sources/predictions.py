@@ -18,10 +18,13 @@ def final_predictions(log: DataFrame) -> DataFrame:
     return log.where(F.col("checkpoint").isNull()).dropDuplicates(["model", "feedback_id"])
 
 
-def all_predictions(log: DataFrame) -> DataFrame:
+def all_predictions(log: DataFrame, final_only: bool = False) -> DataFrame:
     """Rows of every model and epoch, one per (model, checkpoint, feedback_id),
     hash-partitioned by feedback_id so that a join to gold rows needs no
-    further shuffle."""
+    further shuffle.  `final_only` keeps the finished models' rows (the
+    filter reaches the Parquet scan)."""
+    if final_only:
+        log = log.where(F.col("checkpoint").isNull())
     return log.repartition("feedback_id").dropDuplicates(["model", "checkpoint", "feedback_id"])
 
 
