@@ -1,17 +1,19 @@
 """Text normalisation of feedback: clean, tokenise, drop stopwords, lemmatise.
 
 Cleaning, tokenising and stopword removal are column expressions.
-Lemmatisation looks tokens up in a lemma table (word, pos, lemma): tokens
-are exploded with their positions, joined to the deduplicated table (broadcast
-when its size is checked small) and regrouped per feedback_id.  Input rows
-are hash-partitioned by feedback_id, so the regrouping needs no shuffle.
+Lemmatisation looks tokens up in a lemma table (word, pos, lemma).  A lemma
+table of checked small size becomes a literal map inside the plan, so the
+lookup is one array `transform` with no join and no shuffle.  A larger table
+takes the relational path: tokens are exploded with their positions, joined
+to the deduplicated table (broadcast when its size allows) and regrouped per
+key; input rows hash-partitioned by the key need no shuffle for the regroup.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aspectra.functions import lexicon, text
@@ -19,6 +21,9 @@ from aspectra.operators.lookup import sized
 
 POS_PRIORITY = ("n", "v", "a", "r")
 
+# Lemma tables up to this many words are inlined into the plan as a map.
+MAX_INLINE_LEMMAS = 50_000
+
 
 def lemma_lookup(entries: DataFrame, priority: tuple[str, ...] = POS_PRIORITY) -> DataFrame:
     """One lemma per word: the entry with the first part of speech in `priority`."""
@@ -33,12 +38,37 @@ def tokens_pipeline(df: DataFrame, text_col: str = "feedback") -> DataFrame:
             .withColumn("kept", text.remove_stopwords(F.col("tokens"))))
 
 
+def inline_lemmas(lookup: DataFrame, max_words: int = MAX_INLINE_LEMMAS) -> Column | None:
+    """The (word, lemma) lookup as a literal map column, or None when it has
+    more than `max_words` words.  Only the bounded lookup reaches the driver."""
+    head = lookup.select("word", "lemma").limit(max_words + 1).collect()
+    if len(head) > max_words:
+        return None
+    if not head:
+        return F.create_map().cast("map<string,string>")
+    return F.map_from_arrays(F.array(*[F.lit(r["word"]) for r in head]),
+                             F.array(*[F.lit(r["lemma"]) for r in head]))
+
+
+def lemmatize_tokens(tokens: Column, lemmas: Column,
+                     domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS) -> Column:
+    """Each token replaced by its lemma from the `lemmas` map column; domain
+    terms and unknown tokens unchanged."""
+    protected = F.array(*[F.lit(w) for w in sorted(set(domain_terms))])
+    return F.transform(tokens, lambda w: F.when(F.array_contains(protected, w), w)
+                       .otherwise(F.coalesce(F.try_element_at(lemmas, w), w)))
+
+
 def lemmatize(df: DataFrame, lookup: DataFrame, tokens_col: str = "kept", out_col: str = "lemmas",
               key: str = "feedback_id", domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS) -> DataFrame:
     """Replace each token by its lemma (domain terms unchanged); order and length kept.
 
-    `df` must have one row per `key`.
+    `lookup` has one row per word (see `lemma_lookup`).  `df` must have one
+    row per `key`.
     """
+    inline = inline_lemmas(lookup)
+    if inline is not None:
+        return df.withColumn(out_col, lemmatize_tokens(F.col(tokens_col), inline, domain_terms))
     protected = F.array(*[F.lit(w) for w in sorted(set(domain_terms))])
     ex = df.select(key, F.posexplode_outer(tokens_col).alias("_p", "_w"))
     j = ex.join(sized(lookup).withColumnRenamed("word", "_w"), "_w", "left")

@@ -22,26 +22,41 @@ MAX_FEATURES = 10_000
 TOKEN = r"(?U)\w{2,}"
 
 
+def tokens(text: Column) -> Column:
+    """Maximal runs of two or more word characters."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
+
+
+def terms_of_tokens(tok: Column) -> Column:
+    """Unigrams and the bigrams of neighbouring tokens, in order with repeats.
+
+    The bigrams pair the array with itself shifted by one (`zip_with` pads
+    the shorter side with null, whose pair is dropped), so the work is linear
+    in the text's length."""
+    bigrams = F.zip_with(tok, F.slice(tok, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(tok, F.filter(bigrams, lambda t: t.isNotNull()))
+
+
 def terms(text: Column) -> Column:
     """Unigram and bigram terms of a text, in order with repeats."""
-    tok = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
-    bigrams = F.transform(F.slice(tok, 2, 1 << 30), lambda t, i: F.concat(F.element_at(tok, i + 1), F.lit(" "), t))
-    return F.concat(tok, bigrams)
+    return terms_of_tokens(tokens(text))
 
 
 def term_counts(df: DataFrame, text_col: str = "processed_text", key: str = "feedback_id",
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """(key, *keep, term, tf) for every term present in a text."""
-    ex = df.select(key, *keep, F.explode(terms(F.col(text_col))).alias("term"))
+    tok = df.select(key, *keep, tokens(F.col(text_col)).alias("_tok"))
+    ex = tok.select(key, *keep, F.explode(terms_of_tokens(F.col("_tok"))).alias("term"))
     return ex.groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def fit_vocabulary(counts: DataFrame, n_texts: int | Column, min_df: int = MIN_DF,
+def fit_vocabulary(counts: DataFrame, n_texts: int | DataFrame, min_df: int = MIN_DF,
                    max_features: int = MAX_FEATURES, group: tuple[str, ...] = ()) -> DataFrame:
     """Vocabulary (group..., term, df, total, idf[, term_index]) from term counts.
 
     With `group` (e.g. aspect) each group has its own vocabulary and
-    `n_texts` must be a column giving the group's number of texts.
+    `n_texts` is a small table (group..., n_texts) of each group's number of
+    texts.
     """
     stats = counts.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
     stats = stats.where(F.col("df") >= min_df)
@@ -51,7 +66,11 @@ def fit_vocabulary(counts: DataFrame, n_texts: int | Column, min_df: int = MIN_D
     else:
         kept = stats.orderBy(F.desc("total"), "term").limit(max_features)
         kept = kept.withColumn("term_index", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
-    n = n_texts if isinstance(n_texts, Column) else F.lit(n_texts)
+    if isinstance(n_texts, DataFrame):
+        kept = kept.join(F.broadcast(n_texts), list(group))
+        n = F.col("n_texts")
+    else:
+        n = F.lit(n_texts)
     return kept.withColumn("idf", F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0)
 
 

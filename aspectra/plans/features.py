@@ -38,9 +38,9 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_per_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = processed_gold(spark, data_dir).select("feedback_id", "processed_text", F.explode("aspects").alias("aspect"))
     counts = tfidf.term_counts(docs, keep=("aspect",))
-    sizes = docs.groupBy("aspect").agg(F.count(F.lit(1)).alias("_n_texts"))
-    vocab = tfidf.fit_vocabulary(counts.join(F.broadcast(sizes), "aspect"), F.col("_n_texts"), group=("aspect",))
-    vocab = vocab.join(F.broadcast(sizes), "aspect") if "_n_texts" not in vocab.columns else vocab
+    # One row per taxonomy aspect: a bounded table.
+    sizes = docs.groupBy("aspect").agg(F.count(F.lit(1)).alias("n_texts"))
+    vocab = tfidf.fit_vocabulary(counts, sizes, group=("aspect",))
     return vocab.select("aspect", "term", "df", "total", "idf")
 
 
