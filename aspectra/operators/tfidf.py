@@ -75,13 +75,21 @@ def fit_vocabulary(counts: DataFrame, n_texts: int | DataFrame, min_df: int = MI
 
 
 def transform(counts: DataFrame, vocabulary: DataFrame, key: str = "feedback_id",
-              keep: tuple[str, ...] = ()) -> DataFrame:
-    """L2-normalised sublinear TF-IDF weights (key, *keep, term, weight) over the vocabulary."""
-    v = F.broadcast(vocabulary.select("term", *([c for c in ("term_index",) if c in vocabulary.columns]), "idf"))
-    j = counts.join(v, "term")
+              keep: tuple[str, ...] = (), norm_keys: tuple[str, ...] | None = None) -> DataFrame:
+    """L2-normalised sublinear TF-IDF weights (key, *keep, term, weight) over the vocabulary.
+
+    The vocabulary is at most `max_features` terms per group, so it is
+    broadcast.  With `keep` columns that are also vocabulary columns (e.g. an
+    aspect with its own vocabulary) the join is on them too; rows are
+    normalised over `norm_keys` (default: the key and the kept columns).
+    """
+    shared = [c for c in keep if c in vocabulary.columns]
+    v = F.broadcast(vocabulary.select(*shared, "term", *([c for c in ("term_index",) if c in vocabulary.columns]),
+                                      "idf"))
+    j = counts.join(v, [*shared, "term"])
     raw = (1.0 + F.log(F.col("tf").cast("double"))) * F.col("idf")
     j = j.withColumn("_w", raw)
-    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(key)))
+    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*(norm_keys or (key, *keep)))))
     cols = [key, *keep, "term"] + (["term_index"] if "term_index" in vocabulary.columns else [])
     return j.select(*cols, (F.col("_w") / norm).alias("weight"))
 

@@ -53,11 +53,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate and output tables.
 
     It is the cluster's `spark.checkpoint.dir`.  Only when that is unset and
-    Spark runs in local mode is a fresh local folder made and registered,
-    since then every task runs on this machine.
+    Spark runs in local mode is a fresh local folder made and registered as
+    the checkpoint folder, since then every task runs on this machine.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
     if conf_dir:
         if not sc_dir:
@@ -69,7 +68,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="aspectra-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
