@@ -22,6 +22,8 @@ RUNTIME_SETTINGS = {
     # Duplicate keys in a decoded JSON object keep the last value, as JSON
     # readers in most languages do.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # Model-sized pandas tables (coefficients) reach Spark through Arrow.
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
