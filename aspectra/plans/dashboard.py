@@ -50,3 +50,45 @@ def overall_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.ranked_aspects(inputs.final(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the prediction_log table, stating what
+# the dashboard jobs return; tests compare the jobs with it.
+FINAL_PREDICTIONS_SQL = """
+    select * from prediction_log where checkpoint is null
+    qualify row_number() over (partition by model, feedback_id) = 1
+"""
+
+TAXONOMY_LIST_SQL = ("['network_coverage', 'internet_speed', 'call_quality', 'customer_support', 'billing', "
+                     "'recharge_plans', 'data_balance', 'roaming', 'sim_activation', 'mobile_app_experience', "
+                     "'ott_bundle_services', 'pricing', 'value_for_money', 'data_validity', '5g_experience']")
+
+NEGATIVE_RATIO_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+m as (select model, unnest(map_keys(aspect_sentiments)) as aspect,
+             unnest(map_values(aspect_sentiments)) as sentiment from p),
+a as (select model, aspect, count(*) filter (where sentiment = 'negative') as negative, count(*) as mentions
+      from m group by model, aspect having count(*) >= 3)
+select model, aspect, negative::bigint as negative, mentions::bigint as mentions,
+       negative / mentions as ratio, negative / mentions > 0.5 as above_half,
+       row_number() over (partition by model order by negative / mentions desc,
+                          coalesce(list_position({TAXONOMY_LIST_SQL}, aspect), 1000), aspect)::int as rank
+from a
+"""
+
+OVERALL_DISTRIBUTION_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+c as (select model, overall_sentiment, count(*) as rows from p group by model, overall_sentiment)
+select model, overall_sentiment, rows::bigint as rows, 100.0 * rows / sum(rows) over (partition by model) as pct
+from c
+"""
+
+TOP_ASPECTS_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+d as (select model, unnest(list_distinct(detected_aspects)) as aspect from p),
+c as (select model, aspect, count(*) as detections from d group by model, aspect),
+r as (select model, row_number() over (partition by model order by detections desc,
+             coalesce(list_position({TAXONOMY_LIST_SQL}, aspect), 1000), aspect)::int as rank, aspect,
+             detections::bigint as detections from c)
+select * from r where rank <= 10
+"""
