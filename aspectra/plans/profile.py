@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aspectra.operators import profiling
 from aspectra.plans import inputs
+from aspectra.sources.labelled import GOLD_MENTIONS_SQL, GOLD_ROWS_SQL, NON_SPACE_RUN_SQL, TAXONOMY_LIST_SQL
 from aspectra.sources.labelled import explode_mentions as _explode
 from aspectra.taxonomy import TELECOM, Taxonomy
 
@@ -78,3 +79,90 @@ def length_aspect_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_top_words(spark: SparkSession, data_dir: str, k: int = 100, extra_stopwords=()) -> DataFrame:
     return profiling.sentiment_top_words(inputs.gold(spark, data_dir), k=k, extra_stopwords=extra_stopwords)
+
+
+# Reference SQL (DuckDB dialect) over feedback_labelled, stating what the
+# profiling jobs return; tests compare the jobs with it.
+WORD_COUNT_SQL = f"len(regexp_extract_all(feedback, '{NON_SPACE_RUN_SQL}'))"
+
+ROW_FEATURES_SQL = f"""
+select feedback_id, {WORD_COUNT_SQL}::int as word_count, len(aspects)::int as aspect_count,
+       case len(aspects) when 0 then '0 aspects' when 1 then '1 aspect' when 2 then '2 aspects'
+            else '3+ aspects' end as aspect_group
+from ({GOLD_ROWS_SQL})
+"""
+
+EXPLODE_MENTIONS_SQL = GOLD_MENTIONS_SQL
+
+MAJORITY_SENTIMENT_SQL = f"""
+with g as ({GOLD_ROWS_SQL}),
+m as (select feedback_id, sentiment, count(*) as n, min(pos) as first_pos from ({GOLD_MENTIONS_SQL})
+      group by feedback_id, sentiment)
+select g.feedback_id,
+       coalesce((select m.sentiment from m where m.feedback_id = g.feedback_id
+                 order by m.n desc, m.first_pos limit 1), 'neutral') as dominant_sentiment
+from g
+"""
+
+DATASET_OVERVIEW_SQL = f"""
+with g as (select {WORD_COUNT_SQL} as wc, len(aspects) as k from ({GOLD_ROWS_SQL}))
+select count(*)::bigint as rows,
+       (select count(distinct aspect) from ({GOLD_MENTIONS_SQL}))::bigint as distinct_aspects,
+       avg(wc) as words_mean, min(wc)::bigint as words_min, max(wc)::bigint as words_max,
+       median(wc)::double as words_median, stddev_samp(wc) as words_std,
+       count(*) filter (where k = 1)::bigint as rows_1, count(*) filter (where k >= 2)::bigint as rows_2plus,
+       count(*) filter (where k >= 3)::bigint as rows_3plus,
+       100.0 * count(*) filter (where k = 1) / count(*) as pct_1,
+       100.0 * count(*) filter (where k >= 2) / count(*) as pct_2plus,
+       100.0 * count(*) filter (where k >= 3) / count(*) as pct_3plus,
+       avg(k) as aspects_mean, max(k)::bigint as aspects_max
+from g
+"""
+
+CHANNEL_DISTRIBUTION_SQL = f"""
+select source_channel, count(*)::bigint as rows, 100.0 * count(*) / sum(count(*)) over () as pct
+from ({GOLD_ROWS_SQL}) group by source_channel
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+with s as (select unnest(['positive', 'negative', 'neutral']) as sentiment),
+m as (select sentiment, count(*) as n from ({GOLD_MENTIONS_SQL}) group by sentiment)
+select s.sentiment, coalesce(m.n, 0)::bigint as mentions,
+       coalesce(100.0 * coalesce(m.n, 0) / nullif(sum(coalesce(m.n, 0)) over (), 0), 0.0) as pct
+from s left join m using (sentiment)
+"""
+
+ASPECT_FREQUENCY_SQL = f"""
+with t as (select unnest({TAXONOMY_LIST_SQL}) as aspect),
+m as (select aspect, count(*) as n from ({GOLD_MENTIONS_SQL}) group by aspect),
+r as (select count(*) as rows from ({GOLD_ROWS_SQL}))
+select t.aspect, coalesce(m.n, 0)::bigint as mentions, 100.0 * coalesce(m.n, 0) / r.rows as pct_rows,
+       coalesce(m.n, 0) < 50 as rare
+from t left join m using (aspect), r
+"""
+
+ASPECT_SENTIMENT_MATRIX_SQL = f"""
+with t as (select unnest({TAXONOMY_LIST_SQL}) as aspect),
+m as (select aspect, count(*) filter (where sentiment = 'positive') as p,
+             count(*) filter (where sentiment = 'negative') as n,
+             count(*) filter (where sentiment = 'neutral') as u from ({GOLD_MENTIONS_SQL}) group by aspect)
+select t.aspect, coalesce(p, 0)::bigint as positive, coalesce(n, 0)::bigint as negative,
+       coalesce(u, 0)::bigint as neutral
+from t left join m using (aspect)
+"""
+
+ASPECT_COUNT_HISTOGRAM_SQL = f"""
+with g as (select len(aspects) as k from ({GOLD_ROWS_SQL})),
+c as (select unnest(range(1, (select max(k) from g) + 1)) as aspect_count)
+select c.aspect_count::int as aspect_count, (select count(*) from g where g.k = c.aspect_count)::bigint as rows
+from c
+"""
+
+ASPECT_COOCCURRENCE_SQL = f"""
+with t as (select unnest({TAXONOMY_LIST_SQL}) as aspect),
+m as ({GOLD_MENTIONS_SQL}),
+p as (select a.aspect as aspect_a, b.aspect as aspect_b, count(*) as n
+      from m a join m b on a.feedback_id = b.feedback_id group by 1, 2)
+select ta.aspect as aspect_a, tb.aspect as aspect_b, coalesce(p.n, 0)::bigint as rows
+from t ta, t tb left join p on p.aspect_a = ta.aspect and p.aspect_b = tb.aspect
+"""

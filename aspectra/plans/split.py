@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aspectra.operators import splitting
 from aspectra.plans import inputs
+from aspectra.sources.labelled import GOLD_ROWS_SQL
 
 
 def stratification_keys(spark: SparkSession, data_dir: str, min_count: int = 3) -> DataFrame:
@@ -36,3 +37,12 @@ def oversample_minority(spark: SparkSession, data_dir: str, min_class: int = 15,
 def oversampling_report(spark: SparkSession, data_dir: str, min_class: int = 15) -> DataFrame:
     return splitting.oversampling_report(inputs.gold(spark, data_dir), min_class=min_class).drop(
         "aspect_idx", "sentiment_idx")
+
+
+# Reference SQL (DuckDB dialect) over feedback_labelled for the strata.
+STRATIFICATION_KEYS_SQL = f"""
+with g as (select feedback_id, array_to_string(list_sort(aspects), '|') as combo from ({GOLD_ROWS_SQL}))
+select feedback_id, combo, case when count(*) over (partition by combo) >= 3 then combo else '__rare__' end
+       as stratum
+from g
+"""

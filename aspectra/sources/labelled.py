@@ -159,3 +159,44 @@ def write_labelled_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+# Reference SQL (DuckDB dialect) for the gold-row rule over feedback_labelled:
+# one row per feedback_id with usable text and non-empty strict-JSON labels,
+# and the gold mentions (first occurrences of taxonomy aspects, in list order)
+# with their sentiments.  Tests and the profile jobs' reference SQL build on it.
+UNICODE_SPACE_SQL = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
+NON_SPACE_RUN_SQL = r"[^\t-\r\x{1c}-\x{20}\x{85}\p{Z}]+"
+
+TAXONOMY_LIST_SQL = ("['network_coverage', 'internet_speed', 'call_quality', 'customer_support', 'billing', "
+                     "'recharge_plans', 'data_balance', 'roaming', 'sim_activation', 'mobile_app_experience', "
+                     "'ott_bundle_services', 'pricing', 'value_for_money', 'data_validity', '5g_experience']")
+
+GOLD_ROWS_SQL = f"""
+select feedback_id, feedback, source_channel, gold as aspects,
+       list_transform(gold, lambda a: case when sentiment_map[a] in ('positive', 'negative', 'neutral')
+                                           then sentiment_map[a] else 'neutral' end) as sentiments
+from (
+    select *, list_filter(aspect_list, lambda x, i: list_contains({TAXONOMY_LIST_SQL}, x)
+                                                    and list_position(aspect_list, x) = i) as gold
+    from (
+        select feedback_id, feedback, source_channel,
+               case when json_valid(aspects) and json_type(aspects) = 'ARRAY'
+                    then json_extract_string(aspects, '$[*]') end as aspect_list,
+               case when json_valid(aspect_sentiments) and json_type(aspect_sentiments) = 'OBJECT'
+                    then aspect_sentiments::json::map(varchar, varchar) end as sentiment_map
+        from feedback_labelled
+        qualify row_number() over (partition by feedback_id) = 1
+    )
+    where feedback is not null and feedback <> 'nan'
+      and regexp_replace(feedback, '{UNICODE_SPACE_SQL}+', '', 'g') <> ''
+      and len(aspect_list) > 0 and cardinality(sentiment_map) > 0
+)
+"""
+
+GOLD_MENTIONS_SQL = f"""
+select feedback_id, pos, aspect, (list_position({TAXONOMY_LIST_SQL}, aspect) - 1)::int as aspect_idx,
+       sentiments[pos + 1] as sentiment
+from (select feedback_id, sentiments, unnest(aspects) as aspect,
+             (generate_subscripts(aspects, 1) - 1)::int as pos from ({GOLD_ROWS_SQL}))
+"""
