@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aspectra.operators import evaluation as ev
 from aspectra.operators import weights
 from aspectra.plans import inputs
+from aspectra.sources.labelled import GOLD_ROWS_SQL, TAXONOMY_LIST_SQL
 from aspectra.taxonomy import TELECOM, Taxonomy
 
 
@@ -103,3 +104,104 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.positive_weights(inputs.gold(spark, data_dir)).drop("aspect_idx")
+
+
+# Reference SQL (DuckDB dialect) over feedback_labelled and prediction_log,
+# stating what the evaluation jobs return; tests compare the jobs with it.
+EVALUATED_ROWS_SQL = f"""
+select p.model, p.checkpoint, g.feedback_id, g.aspects as gold_aspects, g.sentiments as gold_sentiments,
+       case when p.overall_sentiment = 'error' then []::varchar[]
+            else list_distinct(list_filter(p.detected_aspects, lambda a: list_contains({TAXONOMY_LIST_SQL}, a)))
+       end as pred_aspects,
+       case when p.overall_sentiment = 'error' then map([]::varchar[], []::varchar[]) else p.aspect_sentiments end
+       as pred_map
+from (select * from prediction_log qualify row_number() over (partition by model, checkpoint, feedback_id) = 1) p
+join ({GOLD_ROWS_SQL}) g using (feedback_id)
+"""
+
+DETECTION_COUNTS_SQL = f"""
+with e as ({EVALUATED_ROWS_SQL}),
+t as (select unnest({TAXONOMY_LIST_SQL}) as aspect, generate_subscripts({TAXONOMY_LIST_SQL}, 1) as aspect_pos),
+c as (select e.model, e.checkpoint, t.aspect, t.aspect_pos, count(*) as rows,
+             count(*) filter (where list_contains(gold_aspects, t.aspect) and list_contains(pred_aspects, t.aspect)) as tp,
+             count(*) filter (where not list_contains(gold_aspects, t.aspect) and list_contains(pred_aspects, t.aspect))
+             as fp,
+             count(*) filter (where list_contains(gold_aspects, t.aspect) and not list_contains(pred_aspects, t.aspect))
+             as fn,
+             count(*) filter (where list_sort(gold_aspects) = list_sort(pred_aspects)) as exact
+      from e, t group by e.model, e.checkpoint, t.aspect, t.aspect_pos)
+select *, case when tp + fp = 0 then 0.0 else tp / (tp + fp) end as precision,
+       case when tp + fn = 0 then 0.0 else tp / (tp + fn) end as recall,
+       case when 2 * tp + fp + fn = 0 then 0.0 else 2 * tp / (2 * tp + fp + fn) end as f1
+from c
+"""
+
+DETECTION_PER_ASPECT_SQL = f"""
+select model, checkpoint::int as checkpoint, aspect, tp::bigint as tp, fp::bigint as fp, fn::bigint as fn,
+       (rows - tp - fp - fn)::bigint as tn, precision, recall, f1
+from ({DETECTION_COUNTS_SQL})
+"""
+
+DETECTION_METRICS_SQL = f"""
+with c as ({DETECTION_COUNTS_SQL}),
+s as (select model, checkpoint, max(rows) as rows, max(exact) as exact, sum(tp) as tp, sum(fp) as fp, sum(fn) as fn,
+             avg(precision) as macro_precision, avg(recall) as macro_recall, avg(f1) as macro_f1
+      from c group by model, checkpoint)
+select model, checkpoint::int as checkpoint, rows::bigint as rows, (fp + fn) / (rows * 15.0) as hamming_loss,
+       case when tp + fp = 0 then 0.0 else tp / (tp + fp) end as micro_precision,
+       case when tp + fn = 0 then 0.0 else tp / (tp + fn) end as micro_recall,
+       case when 2 * tp + fp + fn = 0 then 0.0 else 2 * tp / (2 * tp + fp + fn) end as micro_f1,
+       macro_precision, macro_recall, macro_f1, exact / rows as exact_match
+from s
+"""
+
+SENTIMENT_PAIRS_SQL = f"""
+with e as ({EVALUATED_ROWS_SQL}),
+m as (select model, checkpoint, feedback_id, pred_aspects, pred_map, unnest(gold_aspects) as aspect,
+             unnest(gold_sentiments) as true_sentiment from e),
+k as (select *, list_contains(pred_aspects, aspect) as in_pred,
+             coalesce(pred_map[aspect], 'neutral') as pred_sentiment from m)
+select model, checkpoint, 'gold' as mode, aspect, true_sentiment, pred_sentiment from k where in_pred
+union all
+select model, checkpoint, 'cascade' as mode, aspect, true_sentiment,
+       case when in_pred then pred_sentiment else 'neutral' end from k
+"""
+
+SENTIMENT_METRICS_SQL = f"""
+with p as ({SENTIMENT_PAIRS_SQL}),
+b as (select * from p union all select model, checkpoint, mode, '_overall', true_sentiment, pred_sentiment from p),
+g as (select model, checkpoint, mode, aspect, avg((true_sentiment = pred_sentiment)::int) as accuracy,
+             count(*) as n from b group by all),
+c as (select model, checkpoint, mode, aspect, s.cls,
+             count(*) filter (where true_sentiment = s.cls and pred_sentiment = s.cls) as tp,
+             count(*) filter (where true_sentiment <> s.cls and pred_sentiment = s.cls) as fp,
+             count(*) filter (where true_sentiment = s.cls and pred_sentiment <> s.cls) as fn,
+             count(*) filter (where true_sentiment = s.cls) as support
+      from b, (select unnest(list_distinct(list(true_sentiment) || list(pred_sentiment))) as cls from b) s
+      group by all),
+f as (select *, case when 2 * tp + fp + fn = 0 then 0.0 else 2 * tp / (2 * tp + fp + fn) end as f1 from c),
+present as (select model, checkpoint, mode, aspect, avg(f1) filter (where tp + fp + fn > 0) as macro_f1,
+                   sum(f1 * support) / sum(support) as weighted_f1 from f group by all)
+select g.model, g.checkpoint::int as checkpoint, g.mode, g.aspect, g.accuracy, present.macro_f1,
+       present.weighted_f1, g.n::bigint as n
+from g join present on g.model = present.model and g.checkpoint is not distinct from present.checkpoint
+                    and g.mode = present.mode and g.aspect = present.aspect
+"""
+
+ASPECT_ERRORS_SQL = f"""
+with e as (select * from ({EVALUATED_ROWS_SQL}) where checkpoint is null),
+g as (select model, feedback_id, unnest(gold_aspects) as aspect, unnest(gold_sentiments) as true_sentiment from e),
+p as (select model, feedback_id, unnest(pred_aspects) as aspect, pred_map from e),
+p2 as (select model, feedback_id, aspect, coalesce(pred_map[aspect], 'neutral') as predicted_sentiment from p),
+j as (select coalesce(g.model, p2.model) as model, coalesce(g.feedback_id, p2.feedback_id) as feedback_id,
+             coalesce(g.aspect, p2.aspect) as aspect, g.true_sentiment, p2.predicted_sentiment
+      from g full join p2 on g.model = p2.model and g.feedback_id = p2.feedback_id and g.aspect = p2.aspect)
+select model, feedback_id, aspect, true_sentiment, predicted_sentiment,
+       case when predicted_sentiment is null then 'false_negative_aspect'
+            when true_sentiment is null then 'false_positive_aspect'
+            when (true_sentiment = 'positive' and predicted_sentiment = 'negative')
+              or (true_sentiment = 'negative' and predicted_sentiment = 'positive') then 'sentiment_flip'
+            when true_sentiment = 'neutral' or predicted_sentiment = 'neutral' then 'neutral_confusion'
+            else 'multi_aspect_partial' end as error_type
+from j where true_sentiment is distinct from predicted_sentiment
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aspectra.functions import text
 from aspectra.operators import normalize
 from aspectra.plans import inputs
+from aspectra.sources.labelled import UNICODE_SPACE_SQL
 from aspectra.sources.tables import read_table
 
 
@@ -49,3 +50,27 @@ def preprocess_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     return _texts(spark, data_dir).select("feedback_id", text.detect_noise("feedback").alias("noisy"))
+
+
+# Reference SQL (DuckDB dialect) over feedback_labelled for the row-wise text
+# rules; tests compare the jobs with it.
+NOISE_WORDS_SQL = "plz|ur|u|v|tbh|ngl|asap|omg|cant|wont|isnt|intrenet|custmer|prblm|reacharg|amazng|frustrting"
+
+DETECT_NOISE_SQL = f"""
+select feedback_id,
+       coalesce(regexp_matches(lower(feedback), '(^|[^\\p{{L}}\\p{{N}}_])({NOISE_WORDS_SQL})($|[^\\p{{L}}\\p{{N}}_])'),
+                false) as noisy
+from feedback_labelled qualify row_number() over (partition by feedback_id) = 1
+"""
+
+CLEAN_TEXT_SQL = f"""
+select feedback_id,
+       regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+           lower(coalesce(feedback, '')),
+           'https?://[^\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+|www\\.[^\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+', '', 'g'),
+           '<[^>]+>', '', 'g'),
+           '[^a-z0-9''\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]', '', 'g'),
+           '{UNICODE_SPACE_SQL}+', ' ', 'g'),
+           '^{UNICODE_SPACE_SQL}+|{UNICODE_SPACE_SQL}+$', '', 'g') as clean
+from feedback_labelled qualify row_number() over (partition by feedback_id) = 1
+"""
