@@ -92,3 +92,77 @@ r as (select model, row_number() over (partition by model order by detections de
              detections::bigint as detections from c)
 select * from r where rank <= 10
 """
+
+ASPECT_BREAKDOWN_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+m as (select model, unnest(map_keys(aspect_sentiments)) as aspect,
+             unnest(map_values(aspect_sentiments)) as sentiment from p),
+a as (select model, aspect, count(*) filter (where sentiment = 'positive') as positive,
+             count(*) filter (where sentiment = 'negative') as negative,
+             count(*) filter (where sentiment = 'neutral') as neutral, count(*) as total
+      from m group by model, aspect having count(*) >= 3)
+select model, aspect, positive::bigint as positive, negative::bigint as negative, neutral::bigint as neutral,
+       total::bigint as total,
+       row_number() over (partition by model order by total desc,
+                          coalesce(list_position({TAXONOMY_LIST_SQL}, aspect), 1000), aspect)::int as rank
+from a
+"""
+
+CONFIDENCE_HISTOGRAM_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+v as (select model, unnest(map_values(confidence_scores)) as c from p),
+b as (select model, least(greatest(floor(round(c * 20, 9))::int + 1, 1), 20) as bin from v where c is not null),
+g as (select m.model, unnest(range(1, 21)) as bin from (select distinct model from p) m)
+select g.model, g.bin::int as bin, (g.bin - 1) / 20.0 as lower, g.bin / 20.0 as upper,
+       (select count(*) from b where b.model = g.model and b.bin = g.bin)::bigint as n,
+       case when (g.bin - 1) / 20.0 < 0.65 then 'Low' when (g.bin - 1) / 20.0 < 0.85 then 'Medium' else 'High' end
+       as band
+from g
+"""
+
+LENGTH_TREND_SQL = f"""
+with p as (select * from ({FINAL_PREDICTIONS_SQL}) where overall_sentiment <> 'error'),
+t as (select feedback_id, feedback from feedback_labelled qualify row_number() over (partition by feedback_id) = 1),
+xy as (select p.model, len(regexp_extract_all(coalesce(t.feedback, ''), '[^\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+')) as x,
+              len(p.detected_aspects) as y from p left join t using (feedback_id))
+select model, count(*)::bigint as n,
+       case when count(*) > 2 and var_pop(x) > 0 then regr_slope(y, x) end as slope,
+       case when count(*) > 2 and var_pop(x) > 0 then regr_intercept(y, x) end as intercept
+from xy group by model
+"""
+
+BATCH_INSIGHTS_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+a as (select model, count(*) as rows, count(*) filter (where len(detected_aspects) > 0) as covered,
+             count(*) filter (where overall_sentiment = 'positive') as pos,
+             count(*) filter (where overall_sentiment = 'negative') as neg,
+             count(*) filter (where overall_sentiment = 'neutral') as neu from p group by model)
+select model,
+       case when pos + neg + neu = 0 then null when pos >= neg and pos >= neu then 'positive'
+            when neg >= neu then 'negative' else 'neutral' end as dominant,
+       floor(100.0 * covered / rows)::int as coverage_pct, 100.0 * neg / rows as negative_pct,
+       100.0 * neg / rows > 60 as alert
+from a
+"""
+
+FAILED_ROWS_SQL = f"""
+with p as (select * from ({FINAL_PREDICTIONS_SQL}) where overall_sentiment = 'error'),
+t as (select feedback_id, feedback from feedback_labelled qualify row_number() over (partition by feedback_id) = 1)
+select p.model, p.feedback_id, p.error, substring(t.feedback, 1, 100) as snippet,
+       (count(*) over (partition by p.model))::bigint as n_failed
+from p left join t using (feedback_id)
+"""
+
+OVERALL_LABEL_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+v as (select model, feedback_id, map_values(aspect_sentiments) as s from p)
+select model, feedback_id,
+       case when len(s) = 0 then 'none detected'
+            when len(list_distinct(s)) = 1 then s[1]
+            when len(list_filter(s, lambda x: x = 'positive')) > len(list_filter(s, lambda x: x = 'negative'))
+                 then 'mostly positive'
+            when len(list_filter(s, lambda x: x = 'negative')) > len(list_filter(s, lambda x: x = 'positive'))
+                 then 'mostly negative'
+            else 'mixed' end as overall_label
+from v
+"""

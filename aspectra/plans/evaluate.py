@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aspectra.operators import evaluation as ev
 from aspectra.operators import weights
 from aspectra.plans import inputs
-from aspectra.sources.labelled import GOLD_ROWS_SQL, TAXONOMY_LIST_SQL
+from aspectra.sources.labelled import GOLD_MENTIONS_SQL, GOLD_ROWS_SQL, TAXONOMY_LIST_SQL
 from aspectra.taxonomy import TELECOM, Taxonomy
 
 
@@ -205,3 +205,23 @@ select model, feedback_id, aspect, true_sentiment, predicted_sentiment,
             else 'multi_aspect_partial' end as error_type
 from j where true_sentiment is distinct from predicted_sentiment
 """
+
+CLASS_WEIGHTS_SQL = f"""
+with m as ({GOLD_MENTIONS_SQL}),
+a as (select aspect, count(*) as n from m group by aspect),
+s as (select unnest(['positive', 'negative', 'neutral']) as sentiment),
+c as (select a.aspect, a.n, s.sentiment,
+             (select count(*) from m where m.aspect = a.aspect and m.sentiment = s.sentiment) as cnt from a, s)
+select aspect, sentiment, cnt::bigint as count, n / (3.0 * greatest(cnt, 1)) as weight from c
+"""
+
+POSITIVE_WEIGHTS_SQL = f"""
+with g as ({GOLD_ROWS_SQL}),
+t as (select unnest({TAXONOMY_LIST_SQL}) as aspect)
+select t.aspect, (select count(*) from g where list_contains(g.aspects, t.aspect))::bigint as positives,
+       ((select count(*) from g) - (select count(*) from g where list_contains(g.aspects, t.aspect)))::bigint
+       as negatives,
+       ((select count(*) from g) - (select count(*) from g where list_contains(g.aspects, t.aspect)))
+       / greatest((select count(*) from g where list_contains(g.aspects, t.aspect)), 1)::double as pos_weight
+from t
+"""
