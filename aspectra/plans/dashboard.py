@@ -166,3 +166,40 @@ select model, feedback_id,
             else 'mixed' end as overall_label
 from v
 """
+
+BATCH_SUMMARY_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+m as (select model, feedback_id, unnest(detected_aspects) as aspect, generate_subscripts(detected_aspects, 1) as pos,
+             aspect_sentiments from p),
+s as (select model, aspect, aspect_sentiments[aspect] as sentiment,
+             row_number() over (partition by model order by feedback_id, pos) as seq from m),
+a as (select model, aspect, count(*) as n, min(seq) as f,
+             count(*) filter (where sentiment = 'positive') as np, min(seq) filter (where sentiment = 'positive') as fp,
+             count(*) filter (where sentiment = 'negative') as nn, min(seq) filter (where sentiment = 'negative') as fn
+      from s group by model, aspect),
+r as (select model, count(*) as rows, count(*) filter (where len(detected_aspects) > 0) as with_aspects,
+             avg(len(detected_aspects)) as mean_aspects, avg(inference_time_ms) as mean_time_ms from p group by model)
+select r.model, r.rows::bigint as rows, r.with_aspects::bigint as with_aspects,
+       (r.rows - r.with_aspects)::bigint as without_aspects,
+       (select aspect from a where a.model = r.model and n > 0 order by n desc, f limit 1) as top_aspect,
+       (select aspect from a where a.model = r.model and np > 0 order by np desc, fp limit 1) as top_positive,
+       (select aspect from a where a.model = r.model and nn > 0 order by nn desc, fn limit 1) as top_negative,
+       r.mean_aspects, r.mean_time_ms
+from r
+"""
+
+RANKED_ASPECTS_SQL = f"""
+with p as ({FINAL_PREDICTIONS_SQL}),
+m as (select model, feedback_id, unnest(detected_aspects) as aspect, confidence_scores from p),
+c as (select model, feedback_id, aspect, coalesce(confidence_scores[aspect], 0.0) as confidence from m)
+select model, feedback_id, aspect,
+       row_number() over (partition by model, feedback_id order by confidence desc,
+                          coalesce(list_position({TAXONOMY_LIST_SQL}, aspect), 1048577))::int as rank,
+       confidence,
+       case when confidence >= 0.85 then 'High' when confidence >= 0.65 then 'Medium' else 'Low' end as level,
+       array_to_string(list_transform(string_split(aspect, '_'), lambda w:
+           case lower(w) when '5g' then '5G' when 'ott' then 'OTT' when 'sim' then 'SIM' when 'ivr' then 'IVR'
+                         when 'apn' then 'APN' else upper(substring(w, 1, 1)) || lower(substring(w, 2)) end), ' ')
+       as display_name
+from c
+"""

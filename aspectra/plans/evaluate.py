@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aspectra.operators import evaluation as ev
 from aspectra.operators import weights
 from aspectra.plans import inputs
+from aspectra.plans.text import NOISE_WORDS_SQL
 from aspectra.sources.labelled import GOLD_MENTIONS_SQL, GOLD_ROWS_SQL, TAXONOMY_LIST_SQL
 from aspectra.taxonomy import TELECOM, Taxonomy
 
@@ -109,7 +110,7 @@ def positive_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over feedback_labelled and prediction_log,
 # stating what the evaluation jobs return; tests compare the jobs with it.
 EVALUATED_ROWS_SQL = f"""
-select p.model, p.checkpoint, g.feedback_id, g.aspects as gold_aspects, g.sentiments as gold_sentiments,
+select p.model, p.checkpoint, g.feedback_id, g.feedback, g.aspects as gold_aspects, g.sentiments as gold_sentiments,
        case when p.overall_sentiment = 'error' then []::varchar[]
             else list_distinct(list_filter(p.detected_aspects, lambda a: list_contains({TAXONOMY_LIST_SQL}, a)))
        end as pred_aspects,
@@ -225,3 +226,50 @@ select t.aspect, (select count(*) from g where list_contains(g.aspects, t.aspect
        / greatest((select count(*) from g where list_contains(g.aspects, t.aspect)), 1)::double as pos_weight
 from t
 """
+
+WRONG_ROWS_SQL = f"""
+select e.*, w.feedback_id is not null as is_wrong
+from (select * from ({EVALUATED_ROWS_SQL}) where checkpoint is null) e
+left join (select distinct model, feedback_id from ({ASPECT_ERRORS_SQL})) w
+       on e.model = w.model and e.feedback_id = w.feedback_id
+"""
+
+ERROR_BY_ASPECT_COUNT_SQL = f"""
+select model, case when len(gold_aspects) >= 3 then '3+' else len(gold_aspects)::varchar end as aspect_group,
+       count(*)::bigint as rows, count(*) filter (where is_wrong)::bigint as wrong,
+       count(*) filter (where is_wrong) / count(*) as rate
+from ({WRONG_ROWS_SQL}) group by all
+"""
+
+NOISE_IMPACT_SQL = f"""
+with r as (select model, is_wrong,
+                  coalesce(regexp_matches(lower(feedback), '(^|[^\\p{{L}}\\p{{N}}_])({NOISE_WORDS_SQL})($|[^\\p{{L}}\\p{{N}}_])'),
+                           false) as noisy
+           from ({WRONG_ROWS_SQL})),
+a as (select model, count(*) filter (where noisy) as nr, count(*) filter (where noisy and is_wrong) as nw,
+             count(*) filter (where not noisy) as cr, count(*) filter (where not noisy and is_wrong) as cw
+      from r group by model)
+select model, nr::bigint as noisy_rows, case when nr = 0 then 0.0 else nw / nr end as noisy_rate,
+       cr::bigint as clean_rows, case when cr = 0 then 0.0 else cw / cr end as clean_rate,
+       100.0 * ((case when nr = 0 then 0.0 else nw / nr end) - (case when cr = 0 then 0.0 else cw / cr end))
+       as gap_points
+from a
+"""
+
+FAILING_ASPECTS_SQL = f"""
+with e as (select * from ({EVALUATED_ROWS_SQL}) where checkpoint is null),
+t as (select unnest({TAXONOMY_LIST_SQL}) as aspect, generate_subscripts({TAXONOMY_LIST_SQL}, 1) as i),
+ae as ({ASPECT_ERRORS_SQL}),
+g as (select e.model, t.aspect, t.i, count(*) filter (where list_contains(e.gold_aspects, t.aspect)) as gold
+      from e, t group by all),
+er as (select model, aspect, count(*) as errors from ae group by all),
+tt as (select model, aspect, error_type as top_type from ae group by model, aspect, error_type
+       qualify row_number() over (partition by model, aspect order by count(*) desc, error_type) = 1),
+a as (select g.model, g.aspect, g.i, coalesce(er.errors, 0) as errors, g.gold,
+             coalesce(er.errors, 0) / greatest(g.gold, 1) as rate, tt.top_type
+      from g left join er on g.model = er.model and g.aspect = er.aspect
+             left join tt on g.model = tt.model and g.aspect = tt.aspect)
+select model, rank, aspect, errors::bigint as errors, gold::bigint as gold, rate, top_type
+from (select *, row_number() over (partition by model order by rate desc, i)::int as rank from a)
+where rank <= 5
+"""

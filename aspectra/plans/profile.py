@@ -166,3 +166,41 @@ p as (select a.aspect as aspect_a, b.aspect as aspect_b, count(*) as n
 select ta.aspect as aspect_a, tb.aspect as aspect_b, coalesce(p.n, 0)::bigint as rows
 from t ta, t tb left join p on p.aspect_a = ta.aspect and p.aspect_b = tb.aspect
 """
+
+
+TOP_ASPECT_PAIRS_SQL = f"""
+with c as ({ASPECT_COOCCURRENCE_SQL}),
+t as (select unnest({TAXONOMY_LIST_SQL}) as aspect, generate_subscripts({TAXONOMY_LIST_SQL}, 1) as i),
+p as (select c.aspect_a, c.aspect_b, c.rows, ta.i as ia, tb.i as ib
+      from c join t ta on ta.aspect = c.aspect_a join t tb on tb.aspect = c.aspect_b
+      where ta.i < tb.i and c.rows > 0),
+r as (select row_number() over (order by rows desc, ia, ib)::int as rank, aspect_a, aspect_b, rows,
+             count(*) over ()::bigint as nonzero_pairs from p)
+select rank, aspect_a, aspect_b, rows::bigint as rows, nonzero_pairs from r where rank <= 10
+"""
+
+IMBALANCE_SUMMARY_SQL = f"""
+with m as ({ASPECT_SENTIMENT_MATRIX_SQL})
+select aspect, (positive + negative + neutral)::bigint as total,
+       case when positive >= negative and positive >= neutral then 'positive'
+            when negative >= neutral then 'negative' else 'neutral' end as dominant,
+       case when positive + negative + neutral = 0 then null
+            when least(positive, negative, neutral) = 0 then 'infinity'::double
+            else greatest(positive, negative, neutral) / least(positive, negative, neutral) end as ratio,
+       least(positive, negative, neutral) < 20 as low_class
+from m
+"""
+
+LENGTH_BY_GROUP_SQL = f"""
+with g as (select source_channel, {WORD_COUNT_SQL} as wc,
+                  case len(aspects) when 0 then '0 aspects' when 1 then '1 aspect' when 2 then '2 aspects'
+                       else '3+ aspects' end as aspect_group
+           from ({GOLD_ROWS_SQL}))
+select 'channel' as grouping, source_channel as group_value, count(*)::bigint as n, avg(wc) as mean,
+       median(wc)::double as median, stddev_samp(wc) as std from g group by source_channel
+union all
+select 'aspect_group', aspect_group, count(*)::bigint, avg(wc), median(wc)::double, stddev_samp(wc)
+from g group by aspect_group
+union all
+select 'overall', 'all', count(*)::bigint, avg(wc), median(wc)::double, stddev_samp(wc) from g
+"""
