@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+# Lookup tables up to this many rows (a few tens of MB of short keys) are
+# broadcast to every task; larger ones are shuffle-joined, and adaptive
+# execution splits skewed keys.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def sized(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
