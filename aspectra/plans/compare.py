@@ -9,7 +9,9 @@ from aspectra.operators import comparison as mc
 from aspectra.operators import evaluation as ev
 from aspectra.operators import splitting
 from aspectra.plans import inputs
+from aspectra.plans.evaluate import DETECTION_COUNTS_SQL
 from aspectra.session import new_output_dir, shared_dir
+from aspectra.sources.labelled import TAXONOMY_LIST_SQL
 from aspectra.taxonomy import TELECOM, Taxonomy
 
 
@@ -114,3 +116,18 @@ def metric_history_log(spark: SparkSession, data_dir: str, experiment_id: str =
         log_metrics(spark, report, path, experiment_id, mode)
     return spark.read.parquet(path).select("experiment_id", "run", "model", "task", "aspect", "metric", "value",
                                            "logged_at")
+
+
+# Reference SQL (DuckDB dialect) for the per-aspect comparison of models m1
+# and m2; tests compare the job with it.
+COMPARE_PER_ASPECT_SQL = f"""
+with d as (select * from ({DETECTION_COUNTS_SQL}) where checkpoint is null),
+t as (select unnest({TAXONOMY_LIST_SQL}) as aspect),
+j as (select t.aspect, coalesce(a.f1, 0.0) as f1_m1, coalesce(b.f1, 0.0) as f1_m2
+      from t left join d a on a.aspect = t.aspect and a.model = 'm1'
+             left join d b on b.aspect = t.aspect and b.model = 'm2'),
+r as (select * from j union all select 'AVERAGE', avg(f1_m1), avg(f1_m2) from j)
+select aspect, f1_m1, f1_m2, f1_m2 - f1_m1 as delta,
+       case when f1_m2 > f1_m1 then 'm2' when f1_m1 > f1_m2 then 'm1' else 'tie' end as winner
+from r
+"""

@@ -273,3 +273,82 @@ select model, rank, aspect, errors::bigint as errors, gold::bigint as gold, rate
 from (select *, row_number() over (partition by model order by rate desc, i)::int as rank from a)
 where rank <= 5
 """
+
+SENTIMENT_LABELS_SQL = "['positive', 'negative', 'neutral']"
+
+CLASSIFICATION_REPORT_SQL = f"""
+with p as (select * from ({SENTIMENT_PAIRS_SQL}) where mode = 'gold' and checkpoint is null),
+l as (select unnest({SENTIMENT_LABELS_SQL}) as label),
+c as (select m.model, l.label,
+             (select count(*) from p where p.model = m.model and true_sentiment = l.label
+                                       and pred_sentiment = l.label) as tp,
+             (select count(*) from p where p.model = m.model and true_sentiment <> l.label
+                                       and pred_sentiment = l.label) as fp,
+             (select count(*) from p where p.model = m.model and true_sentiment = l.label
+                                       and pred_sentiment <> l.label) as fn
+      from (select distinct model from p) m, l),
+r as (select model, label, case when tp + fp = 0 then 0.0 else tp / (tp + fp) end as precision,
+             case when tp + fn = 0 then 0.0 else tp / (tp + fn) end as recall,
+             case when 2 * tp + fp + fn = 0 then 0.0 else 2 * tp / (2 * tp + fp + fn) end as f1,
+             (tp + fn) as support from c)
+select model, label, precision, recall, f1, support::bigint as support from r
+union all
+select model, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::bigint from r group by model
+union all
+select model, 'weighted avg',
+       case when sum(support) = 0 then 0.0 else sum(precision * support) / sum(support) end,
+       case when sum(support) = 0 then 0.0 else sum(recall * support) / sum(support) end,
+       case when sum(support) = 0 then 0.0 else sum(f1 * support) / sum(support) end, sum(support)::bigint
+from r group by model
+"""
+
+SENTIMENT_CONFUSION_SQL = f"""
+with p as (select * from ({SENTIMENT_PAIRS_SQL}) where mode = 'gold' and checkpoint is null),
+b as (select model, aspect, true_sentiment, pred_sentiment from p
+      union all select model, '_overall', true_sentiment, pred_sentiment from p),
+models as (select distinct model from ({EVALUATED_ROWS_SQL}) where checkpoint is null),
+grid as (select m.model, a.aspect, t.s as true_sentiment, q.s as pred_sentiment
+         from models m, (select unnest({TAXONOMY_LIST_SQL} || ['_overall']) as aspect) a,
+              (select unnest({SENTIMENT_LABELS_SQL}) as s) t, (select unnest({SENTIMENT_LABELS_SQL}) as s) q),
+c as (select model, aspect, true_sentiment, pred_sentiment, count(*) as n from b group by all),
+j as (select grid.*, coalesce(c.n, 0) as n from grid left join c
+         on grid.model = c.model and grid.aspect = c.aspect and grid.true_sentiment = c.true_sentiment
+        and grid.pred_sentiment = c.pred_sentiment)
+select model, aspect, true_sentiment, pred_sentiment, n::bigint as n,
+       coalesce(n / nullif(sum(n) over (partition by model, aspect, true_sentiment), 0), 0.0) as share
+from j
+"""
+
+MOST_CONFUSED_ASPECTS_SQL = f"""
+with c as (select * from ({SENTIMENT_CONFUSION_SQL}) where aspect <> '_overall'),
+a as (select model, aspect, sum(n) as total from c group by model, aspect having sum(n) > 0),
+o as (select c.* from c join a using (model, aspect) where true_sentiment <> pred_sentiment),
+s as (select model, aspect, sum(share) as score from o group by model, aspect),
+w as (select model, aspect, true_sentiment as worst_true, pred_sentiment as worst_pred, share as worst_share
+      from o qualify row_number() over (partition by model, aspect order by share desc,
+               list_position({SENTIMENT_LABELS_SQL}, true_sentiment),
+               list_position({SENTIMENT_LABELS_SQL}, pred_sentiment)) = 1),
+r as (select s.model, row_number() over (partition by s.model order by s.score desc,
+                                         list_position({TAXONOMY_LIST_SQL}, s.aspect))::int as rank,
+             s.aspect, s.score, w.worst_true, w.worst_pred, w.worst_share
+      from s join w using (model, aspect))
+select * from r where rank <= 3
+"""
+
+CONFUSED_ASPECT_PAIRS_SQL = f"""
+with e as (select model, feedback_id, gold_aspects, pred_aspects from ({EVALUATED_ROWS_SQL}) where checkpoint is null),
+g as (select model, feedback_id, pred_aspects, unnest(gold_aspects) as t from e),
+cells as (select model, t, unnest(list_filter(pred_aspects, lambda p: not list_contains(gold_aspects, p))) as p,
+                 not list_contains(pred_aspects, t) as missed
+          from g join (select model, feedback_id, gold_aspects from e) using (model, feedback_id)),
+d as (select model, t, p, sum(1 + missed::int) as n from cells group by all),
+tx as (select unnest({TAXONOMY_LIST_SQL}) as aspect, generate_subscripts({TAXONOMY_LIST_SQL}, 1) as i),
+u as (select d.model, case when ti.i < pi.i then d.t else d.p end as aspect_a,
+             case when ti.i < pi.i then d.p else d.t end as aspect_b, least(ti.i, pi.i) as ia,
+             greatest(ti.i, pi.i) as ib, d.n
+      from d join tx ti on ti.aspect = d.t join tx pi on pi.aspect = d.p),
+m as (select model, aspect_a, aspect_b, ia, ib, max(n) as n from u group by all)
+select model, rank, aspect_a, aspect_b, n::bigint as n
+from (select *, row_number() over (partition by model order by n desc, ia, ib)::int as rank from m)
+where rank <= 5
+"""
