@@ -115,7 +115,7 @@ select p.model, p.checkpoint, g.feedback_id, g.feedback, g.aspects as gold_aspec
             else list_distinct(list_filter(p.detected_aspects, lambda a: list_contains({TAXONOMY_LIST_SQL}, a)))
        end as pred_aspects,
        case when p.overall_sentiment = 'error' then map([]::varchar[], []::varchar[]) else p.aspect_sentiments end
-       as pred_map
+       as pred_map, p.aspect_detection_scores, p.sentiment_probs
 from (select * from prediction_log qualify row_number() over (partition by model, checkpoint, feedback_id) = 1) p
 join ({GOLD_ROWS_SQL}) g using (feedback_id)
 """
@@ -352,3 +352,65 @@ select model, rank, aspect_a, aspect_b, n::bigint as n
 from (select *, row_number() over (partition by model order by n desc, ia, ib)::int as rank from m)
 where rank <= 5
 """
+
+VALIDATION_LOSS_SQL = f"""
+with e as ({EVALUATED_ROWS_SQL}),
+w as ({POSITIVE_WEIGHTS_SQL}),
+cw as ({CLASS_WEIGHTS_SQL}),
+t as (select unnest({TAXONOMY_LIST_SQL}) as aspect),
+d as (select e.model, e.checkpoint, e.feedback_id, t.aspect, list_contains(e.gold_aspects, t.aspect) as y,
+             least(greatest(coalesce(e.aspect_detection_scores[t.aspect], 0.0), 1e-7), 1 - 1e-7) as p
+      from e, t),
+dl as (select d.model, d.checkpoint,
+              sum(case when y then -w.pos_weight * ln(p) else -ln(1 - p) end) / (count(distinct feedback_id) * 15.0)
+              as detection_loss
+       from d join w on w.aspect = d.aspect group by d.model, d.checkpoint),
+m as (select model, checkpoint, sentiment_probs, pred_aspects, unnest(gold_aspects) as aspect,
+             unnest(gold_sentiments) as sentiment from e),
+sp as (select m.model, m.checkpoint, cw.weight as c,
+              least(greatest(coalesce(m.sentiment_probs[m.aspect][list_position({SENTIMENT_LABELS_SQL}, m.sentiment)],
+                                      0.0), 1e-7), 1 - 1e-7) as p
+       from m join cw on cw.aspect = m.aspect and cw.sentiment = m.sentiment
+       where list_contains(m.pred_aspects, m.aspect)),
+sl as (select model, checkpoint, sum(-c * ln(p)) / sum(c) as sentiment_loss from sp group by model, checkpoint)
+select dl.model, dl.checkpoint::int as checkpoint, dl.detection_loss, sl.sentiment_loss
+from dl left join sl on dl.model = sl.model and dl.checkpoint is not distinct from sl.checkpoint
+"""
+
+SELECT_CHECKPOINT_SQL = f"""
+with m as (select model, checkpoint, macro_f1 from ({DETECTION_METRICS_SQL}) where checkpoint is not null),
+a as (select *, row_number() over (partition by model order by checkpoint) as rn,
+             max(macro_f1) over (partition by model order by checkpoint
+                                 rows between unbounded preceding and 1 preceding) as before from m),
+b as (select *, before is null or macro_f1 > before as improved from a),
+c as (select *, rn - max(case when improved then rn end) over (partition by model order by checkpoint
+                                                             rows between unbounded preceding and current row)
+             as streak from b),
+d as (select *, coalesce(max(streak) over (partition by model order by checkpoint
+                                           rows between unbounded preceding and 1 preceding), 0) as stop_before
+      from c),
+r as (select * from d where stop_before < 3)
+select model, checkpoint, macro_f1, improved,
+       rn = max(case when improved then rn end) over (partition by model) as selected
+from r
+"""
+
+SENTIMENT_ERROR_PATTERNS_SQL = f"""
+with ae as (select a.*, list_position({TAXONOMY_LIST_SQL}, a.aspect) as i from ({ASPECT_ERRORS_SQL}) a
+            where true_sentiment is not null and predicted_sentiment is not null),
+pt as (select *, case when true_sentiment = 'positive' and predicted_sentiment = 'negative' then 'positive_as_negative'
+                      when true_sentiment = 'negative' and predicted_sentiment = 'neutral' then 'negative_as_neutral'
+                      when true_sentiment = 'neutral' and predicted_sentiment in ('positive', 'negative')
+                           then 'neutral_as_other' end as pattern from ae),
+g as (select feedback_id, feedback from ({GOLD_ROWS_SQL})),
+x as (select pt.model, pt.pattern, pt.feedback_id, pt.i, substring(g.feedback, 1, 100) as snippet
+      from pt join g using (feedback_id) where pattern is not null),
+models as (select distinct model from ({EVALUATED_ROWS_SQL}) where checkpoint is null),
+names as (select unnest(['positive_as_negative', 'negative_as_neutral', 'neutral_as_other']) as pattern)
+select m.model, n.pattern,
+       (select count(*) from x where x.model = m.model and x.pattern = n.pattern)::bigint as n,
+       coalesce((select list(snippet order by feedback_id, i) from
+                 (select * from x where x.model = m.model and x.pattern = n.pattern
+                  order by feedback_id, i limit 5)), []::varchar[]) as examples
+from models m, names n
+"""

@@ -204,3 +204,54 @@ from g group by aspect_group
 union all
 select 'overall', 'all', count(*)::bigint, avg(wc), median(wc)::double, stddev_samp(wc) from g
 """
+
+
+LENGTH_ASPECT_GRID_SQL = f"""
+with g as (select feedback_id, {WORD_COUNT_SQL}::int as word_count, len(aspects)::int as aspect_count
+           from ({GOLD_ROWS_SQL})),
+d as ({MAJORITY_SENTIMENT_SQL})
+select d.dominant_sentiment, g.aspect_count, g.word_count, count(*)::bigint as rows
+from g join d using (feedback_id) group by all
+"""
+
+LENGTH_BOX_STATS_SQL = f"""
+with g as (select source_channel, {WORD_COUNT_SQL} as wc,
+                  case len(aspects) when 0 then '0 aspects' when 1 then '1 aspect' when 2 then '2 aspects'
+                       else '3+ aspects' end as aspect_group
+           from ({GOLD_ROWS_SQL})),
+v as (select 'channel' as grouping, source_channel as group_value, wc from g
+      union all select 'aspect_group', aspect_group, wc from g),
+q as (select grouping, group_value, quantile_cont(wc, 0.25) as q1, quantile_cont(wc, 0.5) as median,
+             quantile_cont(wc, 0.75) as q3 from v group by grouping, group_value),
+w as (select q.grouping, q.group_value, q.q1, q.median, q.q3,
+             min(v.wc) filter (where v.wc >= q.q1 - 1.5 * (q.q3 - q.q1))::double as whisker_low,
+             max(v.wc) filter (where v.wc <= q.q3 + 1.5 * (q.q3 - q.q1))::double as whisker_high
+      from q join v on v.grouping = q.grouping and v.group_value is not distinct from q.group_value
+      group by all)
+select w.grouping, w.group_value, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high,
+       (select count(*) from v where v.grouping = w.grouping and v.group_value is not distinct from w.group_value
+                                 and (v.wc < w.whisker_low or v.wc > w.whisker_high))::bigint as outliers,
+       case when w.grouping = 'channel' then
+            (row_number() over (partition by w.grouping order by w.median, w.group_value))::int end as "order"
+from w
+"""
+
+LENGTH_HISTOGRAM_SQL = f"""
+with g as (select {WORD_COUNT_SQL} as wc from ({GOLD_ROWS_SQL})),
+h as (select wc, count(*) as cnt from g group by wc),
+s as (select sum(cnt) as n, min(wc) as mn, max(wc) as mx,
+             sqrt(greatest(0.0, (sum(cnt * wc * wc) - sum(cnt * wc) * sum(cnt * wc) / sum(cnt)) / (sum(cnt) - 1)))
+             as sd from h),
+e as (select *, case when mx = mn then mn - 0.5 else mn::double end as lo,
+             case when mx = mn then mx + 0.5 else mx::double end as hi from s),
+f as (select *, (hi - lo) / 30 as step, pow(n::double, -0.2) * sd as bw from e),
+b as (select f.*, r.b, case when r.b = 0 then f.lo else r.b * f.step + f.lo end as lower,
+             case when r.b + 1 = 30 then f.hi else (r.b + 1) * f.step + f.lo end as upper
+      from f, (select unnest(range(0, 30)) as b) r),
+hb as (select h.wc, h.cnt, (select count(*) from range(1, 30) t(i), f where f.lo + t.i * f.step <= h.wc) as b from h)
+select (b.b + 1)::int as bin, b.lower, b.upper,
+       coalesce((select sum(cnt) from hb where hb.b = b.b), 0)::bigint as rows,
+       case when b.bw > 0 then (select sum(h.cnt * exp(-0.5 * pow(((b.lower + b.upper) / 2 - h.wc) / b.bw, 2))) from h)
+                               / (b.n * b.bw * sqrt(2 * pi())) end as density
+from b
+"""
