@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from aspectra.operators import normalize, profiling, tfidf
 from aspectra.operators.common import explode_values
 from aspectra.plans import inputs
-from aspectra.plans.text import lemma_entries
+from aspectra.plans.text import PREPROCESS_CORPUS_SQL, lemma_entries
+from aspectra.sources.labelled import GOLD_ROWS_SQL
 from aspectra.sources.tables import read_table
 from aspectra.taxonomy import TELECOM
 
@@ -69,3 +70,34 @@ def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("kind", "rows", "width", "nonzeros",
                        F.when(cells > 0, 1.0 - F.col("nonzeros") / cells).alias("sparsity"),
                        F.when(F.col("rows") > 0, F.col("nonzeros") / F.col("rows")).alias("mean_nonzeros"))
+
+
+# Reference SQL (DuckDB dialect) for the TF-IDF vocabulary and weights over
+# the gold rows' processed text; tests compare the jobs with it.
+GOLD_PROCESSED_SQL = f"""
+select g.feedback_id, p.processed_text
+from ({GOLD_ROWS_SQL}) g join ({PREPROCESS_CORPUS_SQL}) p using (feedback_id)
+"""
+
+TEXT_TERMS_SQL = f"""
+with t as (select feedback_id, regexp_extract_all(processed_text, '\\w{{2,}}') as tok from ({GOLD_PROCESSED_SQL}))
+select feedback_id, unnest(tok || list_transform(range(1, len(tok)), lambda i: tok[i] || ' ' || tok[i + 1])) as term
+from t
+"""
+
+TFIDF_VOCABULARY_SQL = f"""
+with c as (select feedback_id, term, count(*) as tf from ({TEXT_TERMS_SQL}) group by all),
+n as (select count(*) as n from ({GOLD_ROWS_SQL})),
+s as (select term, count(*) as df, sum(tf) as total from c group by term having count(*) >= 2),
+k as (select * from s order by total desc, term limit 10000)
+select term, (row_number() over (order by term) - 1)::int as term_index, df::bigint as df, total::bigint as total,
+       ln((1.0 + n.n) / (1.0 + df)) + 1 as idf
+from k, n
+"""
+
+TFIDF_TRANSFORM_SQL = f"""
+with c as (select feedback_id, term, count(*) as tf from ({TEXT_TERMS_SQL}) group by all),
+v as ({TFIDF_VOCABULARY_SQL}),
+w as (select c.feedback_id, c.term, (1 + ln(c.tf)) * v.idf as raw from c join v using (term))
+select feedback_id, term, raw / sqrt(sum(raw * raw) over (partition by feedback_id)) as weight from w
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aspectra.functions import text
+from aspectra.functions import lexicon, text
 from aspectra.operators import normalize
 from aspectra.plans import inputs
 from aspectra.sources.labelled import UNICODE_SPACE_SQL
@@ -74,3 +74,54 @@ select feedback_id,
            '^{UNICODE_SPACE_SQL}+|{UNICODE_SPACE_SQL}+$', '', 'g') as clean
 from feedback_labelled qualify row_number() over (partition by feedback_id) = 1
 """
+
+
+def _sql_list(words) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+_EXPANSIONS_SQL = "map {" + ", ".join(
+    f"'{k}': {_sql_list(v.split())}" for k, v in lexicon.ABBREVIATIONS.items()
+    if k not in lexicon.DOMAIN_TERMS) + "}"
+_STOP_SQL = _sql_list(sorted(set(lexicon.ENGLISH_STOPWORDS) - set(lexicon.KEEP_WORDS) - set(lexicon.DOMAIN_TERMS)))
+_PROTECTED_SQL = _sql_list(lexicon.DOMAIN_TERMS)
+
+TOKENIZE_EXPAND_SQL = f"""
+with c as ({CLEAN_TEXT_SQL}),
+w as (select feedback_id, case when clean = '' then []::varchar[] else string_split(clean, ' ') end as words from c),
+s as (select feedback_id, flatten(list_transform(words, lambda t:
+          case when t = 'cannot' then ['can', 'not'] when t = 'gonna' then ['gon', 'na']
+               when t = 'wanna' then ['wan', 'na']
+               when length(t) > 3 and suffix(t, 'n''t') then [left(t, length(t) - 3), 'n''t']
+               when length(t) > 3 and (suffix(t, '''re') or suffix(t, '''ve') or suffix(t, '''ll'))
+                    then [left(t, length(t) - 3), right(t, 3)]
+               when length(t) > 2 and (suffix(t, '''s') or suffix(t, '''m') or suffix(t, '''d'))
+                    then [left(t, length(t) - 2), right(t, 2)]
+               else [t] end)) as parts from w)
+select feedback_id, flatten(list_transform(parts, lambda t: coalesce({_EXPANSIONS_SQL}[t], [t]))) as tokens from s
+"""
+
+REMOVE_STOPWORDS_SQL = f"""
+select feedback_id, list_filter(tokens, lambda t: not list_contains({_STOP_SQL}, t)) as tokens
+from ({TOKENIZE_EXPAND_SQL})
+"""
+
+LEMMA_CHOICE_SQL = """
+select word, arg_min(lemma, list_position(['n', 'v', 'a', 'r'], pos)) as lemma
+from lemma_entries where pos in ('n', 'v', 'a', 'r') group by word
+"""
+
+LEMMATIZE_SQL = f"""
+with k as ({REMOVE_STOPWORDS_SQL}),
+u as (select feedback_id, unnest(tokens) as token, generate_subscripts(tokens, 1) as i from k),
+l as (select u.feedback_id, u.i,
+             case when list_contains({_PROTECTED_SQL}, u.token) then u.token else coalesce(c.lemma, u.token) end as lemma
+      from u left join ({LEMMA_CHOICE_SQL}) c on c.word = u.token)
+select k.feedback_id, coalesce((select list(lemma order by i) from l where l.feedback_id = k.feedback_id),
+                                []::varchar[]) as tokens
+from k
+"""
+
+PREPROCESS_CORPUS_SQL = f"""
+select feedback_id, tokens, array_to_string(tokens, ' ') as processed_text from ({LEMMATIZE_SQL})
+"""
