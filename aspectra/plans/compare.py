@@ -9,7 +9,7 @@ from aspectra.operators import comparison as mc
 from aspectra.operators import evaluation as ev
 from aspectra.operators import splitting
 from aspectra.plans import inputs
-from aspectra.plans.evaluate import DETECTION_COUNTS_SQL
+from aspectra.plans.evaluate import DETECTION_COUNTS_SQL, DETECTION_METRICS_SQL, SENTIMENT_METRICS_SQL
 from aspectra.session import new_output_dir, shared_dir
 from aspectra.sources.labelled import TAXONOMY_LIST_SQL
 from aspectra.taxonomy import TELECOM, Taxonomy
@@ -131,3 +131,41 @@ select aspect, f1_m1, f1_m2, f1_m2 - f1_m1 as delta,
        case when f1_m2 > f1_m1 then 'm2' when f1_m1 > f1_m2 then 'm1' else 'tie' end as winner
 from r
 """
+
+MODEL_EVALUATION_REPORT_SQL = f"""
+with d as (select * from ({DETECTION_METRICS_SQL}) where checkpoint is null),
+s as (select * from ({SENTIMENT_METRICS_SQL}) where checkpoint is null and mode = 'gold')
+select model, 'detection' as task, null::varchar as aspect, metric, value
+from d unpivot (value for metric in (hamming_loss, micro_precision, micro_recall, micro_f1, macro_precision,
+                                      macro_recall, macro_f1, exact_match))
+union all
+select model, 'sentiment', aspect, metric, value
+from (select model, aspect, accuracy, macro_f1, weighted_f1, n::double as n from s)
+     unpivot (value for metric in (accuracy, macro_f1, weighted_f1, n))
+"""
+
+COMPARE_MODELS_SQL = f"""
+with r as (select * from ({MODEL_EVALUATION_REPORT_SQL}) where aspect is null or aspect = '_overall'),
+k as (select distinct task, metric from r),
+j as (select k.task, k.metric,
+             coalesce((select value from r where r.task = k.task and r.metric = k.metric and r.model = 'm1'), 0.0)
+             as value_m1,
+             coalesce((select value from r where r.task = k.task and r.metric = k.metric and r.model = 'm2'), 0.0)
+             as value_m2 from k)
+select task, metric, value_m1, value_m2, value_m2 - value_m1 as delta,
+       case when metric = 'n' then null when value_m1 = value_m2 then 'tie'
+            when metric = 'hamming_loss' then (case when value_m2 < value_m1 then 'm2' else 'm1' end)
+            when value_m2 > value_m1 then 'm2' else 'm1' end as winner
+from j
+"""
+
+WEAK_ASPECTS_SQL = f"""
+with c as (select *, list_position({TAXONOMY_LIST_SQL}, aspect) as i from ({COMPARE_PER_ASPECT_SQL})
+           where aspect <> 'AVERAGE'),
+r as (select *, row_number() over (order by greatest(f1_m1, f1_m2) desc, i) as best_rank,
+             row_number() over (order by greatest(f1_m1, f1_m2), i) as worst_rank,
+             row_number() over (order by least(f1_m1, f1_m2), i) as low_rank from c)
+select aspect, delta > 0.1 as big_gain, delta < 0 as loss, f1_m1 < 0.7 and f1_m2 < 0.7 as both_low,
+       f1_m1 < 0.7 or f1_m2 < 0.7 as either_low, best_rank = 1 as best, worst_rank = 1 as worst, low_rank <= 3 as low3
+from r
+"""
