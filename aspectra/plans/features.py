@@ -19,10 +19,16 @@ def processed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.preprocess(inputs.gold(spark, data_dir), lemma_entries(spark, data_dir))
 
 
-def _fit(spark: SparkSession, data_dir: str):
+def _fit(spark: SparkSession, data_dir: str, reuse: bool = False):
+    """Processed gold rows, their (id, term, tf) counts and the vocabulary.
+
+    With `reuse` the counts feed both the vocabulary and a later transform,
+    so they are checkpointed: the text pipeline then runs once."""
     docs = processed_gold(spark, data_dir)
     counts = tfidf.term_counts(docs)
     n = inputs.gold(spark, data_dir).count()
+    if reuse:
+        counts = counts.checkpoint(eager=True)
     return docs, counts, tfidf.fit_vocabulary(counts, n)
 
 
@@ -32,7 +38,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, counts, vocab = _fit(spark, data_dir)
+    _, counts, vocab = _fit(spark, data_dir, reuse=True)
     return tfidf.transform(counts, vocab).select("feedback_id", "term", "weight")
 
 
@@ -46,7 +52,7 @@ def tfidf_per_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    docs, counts, vocab = _fit(spark, data_dir)
+    docs, counts, vocab = _fit(spark, data_dir, reuse=True)
     weights = tfidf.transform(counts, vocab)
     dominant = docs.select("feedback_id", profiling.majority_of(F.col("sentiments")).alias("dominant"))
     classes = dominant.select("feedback_id", F.explode(F.array(F.lit("all"), F.col("dominant"))).alias("class"))
@@ -54,7 +60,7 @@ def tfidf_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, counts, vocab = _fit(spark, data_dir)
+    _, counts, vocab = _fit(spark, data_dir, reuse=True)
     weights = tfidf.transform(counts, vocab)
     rows = inputs.gold(spark, data_dir).count()
     width = vocab.count()
