@@ -19,13 +19,15 @@ def final_predictions(log: DataFrame) -> DataFrame:
 
 
 def all_predictions(log: DataFrame, final_only: bool = False) -> DataFrame:
-    """Rows of every model and epoch, one per (model, checkpoint, feedback_id),
-    hash-partitioned by feedback_id so that a join to gold rows needs no
-    further shuffle.  `final_only` keeps the finished models' rows (the
-    filter reaches the Parquet scan)."""
+    """Rows of every model and epoch, one per (model, checkpoint, feedback_id).
+
+    Copies collapse in the map-side partial aggregation of the de-duplication,
+    before any exchange, so an id repeated on a large share of rows never
+    lands whole in one task.  `final_only` keeps the finished models' rows
+    (the filter reaches the Parquet scan)."""
     if final_only:
         log = log.where(F.col("checkpoint").isNull())
-    return log.repartition("feedback_id").dropDuplicates(["model", "checkpoint", "feedback_id"])
+    return log.dropDuplicates(["model", "checkpoint", "feedback_id"])
 
 
 def is_error(col_prefix: str = "") -> F.Column:
