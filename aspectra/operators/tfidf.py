@@ -104,6 +104,7 @@ def top_terms(weights: DataFrame, classes: DataFrame, k: int = 20) -> DataFrame:
     wc = weights.join(classes, "feedback_id")
     sums = wc.groupBy("class", "term").agg(F.sum("weight").alias("_s"))
     m = sums.join(F.broadcast(sizes), "class").withColumn("mean_weight", F.col("_s") / F.col("_n"))
-    w = Window.partitionBy("class").orderBy(F.desc("mean_weight"), "term")
+    # Means that are equal but for float summation order rank by term.
+    w = Window.partitionBy("class").orderBy(F.desc(F.round("mean_weight", 12)), "term")
     return m.select("class", F.row_number().over(w).cast("int").alias("rank"), "term", "mean_weight").where(
         F.col("rank") <= k)

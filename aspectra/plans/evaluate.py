@@ -414,3 +414,30 @@ select m.model, n.pattern,
                   order by feedback_id, i limit 5)), []::varchar[]) as examples
 from models m, names n
 """
+
+ERROR_SUMMARY_SQL = f"""
+with ae as ({ASPECT_ERRORS_SQL}),
+r as (select e.model, e.feedback_id, length(e.feedback) as len, len(e.gold_aspects) as k,
+             coalesce(regexp_matches(lower(e.feedback),
+                      '(^|[^\\p{{L}}\\p{{N}}_])({NOISE_WORDS_SQL})($|[^\\p{{L}}\\p{{N}}_])'), false) as noisy,
+             (select count(*) from ae where ae.model = e.model and ae.feedback_id = e.feedback_id) as n_err,
+             (select count(*) from ae where ae.model = e.model and ae.feedback_id = e.feedback_id
+                and ae.error_type in ('false_negative_aspect', 'false_positive_aspect')) as n_det
+      from ({EVALUATED_ROWS_SQL}) e where e.checkpoint is null),
+c as (select *, case when k >= 3 then 'multi_aspect_challenge' when n_det > 0 and n_det < n_err then 'both_errors'
+                     when n_det > 0 then 'aspect_detection_error' else 'sentiment_error' end as category
+      from r where n_err > 0),
+o as (select r.model, count(*) as rows, count(*) filter (where n_err > 0) as records,
+             count(*) filter (where n_err > 0 and noisy) as noisy_records,
+             avg(len) filter (where n_err > 0) as mean_len_errors, avg(len) as mean_len_all from r group by r.model),
+t as (select model, error_type as item, count(*) as n from ae group by model, error_type),
+g as (select model, category as item, count(*) as n from c group by model, category)
+select model, 'overall' as kind, 'error_rate' as item, records::bigint as n,
+       case when rows = 0 then 0.0 else records / rows end as value from o
+union all select model, 'overall', 'noisy_errors', noisy_records::bigint,
+       case when records = 0 then 0.0 else noisy_records / records end from o
+union all select model, 'overall', 'mean_len_errors', records::bigint, mean_len_errors::double from o
+union all select model, 'overall', 'mean_len_all', rows::bigint, mean_len_all::double from o
+union all select model, 'type', item, n::bigint, n / sum(n) over (partition by model) from t
+union all select model, 'category', item, n::bigint, n / sum(n) over (partition by model) from g
+"""

@@ -9,7 +9,8 @@ from aspectra.operators import normalize, profiling, tfidf
 from aspectra.operators.common import explode_values
 from aspectra.plans import inputs
 from aspectra.plans.text import PREPROCESS_CORPUS_SQL, lemma_entries
-from aspectra.sources.labelled import GOLD_ROWS_SQL
+from aspectra.plans.profile import MAJORITY_SENTIMENT_SQL
+from aspectra.sources.labelled import GOLD_MENTIONS_SQL, GOLD_ROWS_SQL
 from aspectra.sources.tables import read_table
 from aspectra.taxonomy import TELECOM
 
@@ -107,3 +108,39 @@ v as ({TFIDF_VOCABULARY_SQL}),
 w as (select c.feedback_id, c.term, (1 + ln(c.tf)) * v.idf as raw from c join v using (term))
 select feedback_id, term, raw / sqrt(sum(raw * raw) over (partition by feedback_id)) as weight from w
 """
+
+TFIDF_PER_ASPECT_SQL = f"""
+with m as (select distinct feedback_id, aspect from ({GOLD_MENTIONS_SQL})),
+c as (select feedback_id, term, count(*) as tf from ({TEXT_TERMS_SQL}) group by all),
+n as (select aspect, count(*) as n from m group by aspect),
+s as (select m.aspect, c.term, count(*) as df, sum(c.tf) as total from c join m using (feedback_id)
+      group by m.aspect, c.term having count(*) >= 2),
+k as (select * from s qualify row_number() over (partition by aspect order by total desc, term) <= 10000)
+select k.aspect, k.term, k.df::bigint as df, k.total::bigint as total, ln((1.0 + n.n) / (1.0 + k.df)) + 1 as idf
+from k join n using (aspect)
+"""
+
+TFIDF_TOP_TERMS_SQL = f"""
+with w as ({TFIDF_TRANSFORM_SQL}),
+d as ({MAJORITY_SENTIMENT_SQL}),
+cls as (select feedback_id, 'all' as class from d union all select feedback_id, dominant_sentiment from d),
+size as (select class, count(*) as rows from cls group by class),
+s as (select cls.class, w.term, sum(w.weight) as total from w join cls using (feedback_id) group by all),
+m as (select s.class, s.term, s.total / size.rows as mean_weight from s join size using (class))
+select class, rank, term, mean_weight from (
+    select class, row_number() over (partition by class order by round(mean_weight, 12) desc, term)::int as rank, term,
+           mean_weight from m) where rank <= 20
+"""
+
+FEATURE_STATS_SQL = f"""
+with w as ({TFIDF_TRANSFORM_SQL}),
+t as (select 'tfidf' as kind, (select count(*) from ({GOLD_ROWS_SQL})) as rows,
+             (select count(*) from ({TFIDF_VOCABULARY_SQL})) as width, (select count(*) from w) as nonzeros),
+e as (select 'embeddings' as kind, count(*) as rows, max(len(embedding)) as width,
+             sum(len(list_filter(embedding, lambda x: x <> 0))) as nonzeros from embeddings),
+u as (select * from t union all select * from e)
+select kind, rows::bigint as rows, width::bigint as width, coalesce(nonzeros, 0)::bigint as nonzeros,
+       case when rows * width > 0 then 1.0 - coalesce(nonzeros, 0) / (rows * width) end as sparsity,
+       case when rows > 0 then coalesce(nonzeros, 0) / rows end as mean_nonzeros
+from u
+"""
