@@ -11,6 +11,7 @@ from aspectra.operators import splitting
 from aspectra.plans import inputs
 from aspectra.plans.evaluate import DETECTION_COUNTS_SQL, DETECTION_METRICS_SQL, SENTIMENT_METRICS_SQL
 from aspectra.session import new_output_dir, shared_dir
+from aspectra.sources.upsert import path_exists
 from aspectra.sources.labelled import TAXONOMY_LIST_SQL
 from aspectra.taxonomy import TELECOM, Taxonomy
 
@@ -89,22 +90,17 @@ def log_metrics(spark: SparkSession, report: DataFrame, history_path: str, exper
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
     run = 1
-    if mode == "append":
-        try:
-            prev = spark.read.parquet(history_path).where(F.col("experiment_id") == experiment_id).agg(
-                F.max("run")).first()[0]
-            run = (prev or 0) + 1
-        except Exception as exc:  # a first run finds no table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
+    if mode == "append" and path_exists(spark, history_path):
+        prev = spark.read.parquet(history_path).where(F.col("experiment_id") == experiment_id).agg(
+            F.max("run")).first()[0]
+        run = (prev or 0) + 1
     rows = report.select(F.lit(experiment_id).alias("experiment_id"), F.lit(run).alias("run"),
                          "model", "task", "aspect", "metric", "value", F.current_timestamp().alias("logged_at"))
     writer = rows.write.partitionBy("experiment_id")
     if mode == "append":
         writer.mode("append").parquet(history_path)
     else:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(history_path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(history_path)
 
 
 def metric_history_log(spark: SparkSession, data_dir: str, experiment_id: str = "exp_a",

@@ -57,3 +57,20 @@ def test_similarity_of_two_rows(spark):
         F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).cast("array<float>").alias("embedding")), 100, 1)
     r = full.first()
     assert 0 < r["pairs"] <= 100 and -1.0 <= r["mean_cosine"] <= 1.0
+
+
+def test_metric_history_append_and_replace(spark, scratch):
+    from aspectra.plans.compare import log_metrics
+
+    report = spark.createDataFrame([("m1", "detection", None, "micro_f1", 0.9)],
+                                   "model string, task string, aspect string, metric string, value double")
+    path = os.path.join(scratch, "history")
+    log_metrics(spark, report, path, "exp_b", "append")
+    for _ in range(2):
+        log_metrics(spark, report, path, "exp_a", "append")
+    runs = sorted((r["experiment_id"], r["run"]) for r in spark.read.parquet(path).collect())
+    assert runs == [("exp_a", 1), ("exp_a", 2), ("exp_b", 1)]
+    for _ in range(2):
+        log_metrics(spark, report, path, "exp_a", "replace")
+    runs = sorted((r["experiment_id"], r["run"]) for r in spark.read.parquet(path).collect())
+    assert runs == [("exp_a", 1), ("exp_b", 1)]
