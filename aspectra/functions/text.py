@@ -97,15 +97,18 @@ def remove_stopwords(tokens: Column,
                      stopwords: Iterable[str] = lexicon.ENGLISH_STOPWORDS,
                      keep_words: Iterable[str] = lexicon.KEEP_WORDS,
                      domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS) -> Column:
-    """Drop stopwords, keeping keep-words and domain terms; order and repeats stay."""
-    stop = F.array(*[F.lit(w) for w in effective_stopwords(stopwords, keep_words, domain_terms)])
-    return F.filter(tokens, lambda w: ~F.array_contains(stop, w))
+    """Drop stopwords, keeping keep-words and domain terms; order and repeats stay.
+
+    The membership test is an `isin` over literals, which Spark evaluates as a
+    hash-set lookup, not a scan of the list per token."""
+    stop = effective_stopwords(stopwords, keep_words, domain_terms)
+    return F.filter(tokens, lambda w: ~w.isin(*stop))
 
 
 def removed_stopwords(tokens: Column, **kwargs) -> Column:
     """The tokens `remove_stopwords` drops, in order with repeats."""
-    stop = F.array(*[F.lit(w) for w in effective_stopwords(**kwargs)])
-    return F.filter(tokens, lambda w: F.array_contains(stop, w))
+    stop = effective_stopwords(**kwargs)
+    return F.filter(tokens, lambda w: w.isin(*stop))
 
 
 def noise_pattern(words: Iterable[str] = lexicon.NOISE_WORDS) -> str:

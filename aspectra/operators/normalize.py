@@ -38,25 +38,28 @@ def tokens_pipeline(df: DataFrame, text_col: str = "feedback") -> DataFrame:
             .withColumn("kept", text.remove_stopwords(F.col("tokens"))))
 
 
-def inline_lemmas(lookup: DataFrame, max_words: int = MAX_INLINE_LEMMAS) -> Column | None:
-    """The (word, lemma) lookup as a literal map column, or None when it has
-    more than `max_words` words.  Only the bounded lookup reaches the driver."""
+def inline_lemmas(lookup: DataFrame, max_words: int = MAX_INLINE_LEMMAS) -> dict[str, str] | None:
+    """The (word, lemma) lookup as a dictionary to inline into the plan, or
+    None when it has more than `max_words` words.  Only the bounded lookup
+    reaches the driver."""
     head = lookup.select("word", "lemma").limit(max_words + 1).collect()
     if len(head) > max_words:
         return None
-    if not head:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_arrays(F.array(*[F.lit(r["word"]) for r in head]),
-                             F.array(*[F.lit(r["lemma"]) for r in head]))
+    return {r["word"]: r["lemma"] for r in head}
 
 
-def lemmatize_tokens(tokens: Column, lemmas: Column,
+def lemmatize_tokens(tokens: Column, lemmas: dict[str, str],
                      domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS) -> Column:
-    """Each token replaced by its lemma from the `lemmas` map column; domain
-    terms and unknown tokens unchanged."""
-    protected = F.array(*[F.lit(w) for w in sorted(set(domain_terms))])
-    return F.transform(tokens, lambda w: F.when(F.array_contains(protected, w), w)
-                       .otherwise(F.coalesce(F.try_element_at(lemmas, w), w)))
+    """Each token replaced by its lemma from `lemmas`; domain terms and unknown
+    tokens unchanged.  Membership is an `isin` (a hash-set lookup); only
+    tokens known to have a lemma consult the literal map."""
+    protected = sorted(set(domain_terms))
+    if not lemmas:
+        return tokens
+    words = sorted(lemmas)
+    table = F.map_from_arrays(F.array(*[F.lit(w) for w in words]), F.array(*[F.lit(lemmas[w]) for w in words]))
+    return F.transform(tokens, lambda w: F.when(w.isin(*protected), w)
+                       .when(w.isin(*words), F.try_element_at(table, w)).otherwise(w))
 
 
 def lemmatize(df: DataFrame, lookup: DataFrame, tokens_col: str = "kept", out_col: str = "lemmas",
