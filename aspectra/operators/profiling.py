@@ -308,9 +308,11 @@ def sentiment_top_words(gold: DataFrame, k: int = 100, extra_stopwords: Iterable
     are counted with partial aggregation and the top k per sentiment keep a
     per-partition limit before the final ranking.
     """
-    stop = F.array(*[F.lit(w) for w in sorted(set(stopwords) | set(extra_stopwords))])
-    words = F.filter(text.top_word_tokens("feedback"), lambda w: (F.length(w) > 2) & ~F.array_contains(stop, w))
-    per = gold.select(F.explode(F.array_distinct("sentiments")).alias("sentiment"), words.alias("words"))
+    stop = sorted(set(stopwords) | set(extra_stopwords))
+    words = F.filter(text.top_word_tokens("feedback"), lambda w: (F.length(w) > 2) & ~w.isin(*stop))
+    # Words are found once per text, before the text is repeated per sentiment.
+    tokens = gold.select(F.array_distinct("sentiments").alias("_s"), words.alias("words"))
+    per = tokens.select(F.explode("_s").alias("sentiment"), "words")
     counts = per.select("sentiment", F.explode("words").alias("word")).groupBy("sentiment", "word").agg(
         F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("sentiment").orderBy(F.desc("n"), "word")
