@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectra.functions import text
-from aspectra.operators.common import explode_taxonomy, explode_values, safe_ratio
+from aspectra.operators.common import explode_values, safe_ratio
 from aspectra.taxonomy import TELECOM, Taxonomy
 
 KEYS = ("model", "checkpoint")

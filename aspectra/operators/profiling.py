@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectra.functions import lexicon, text
-from aspectra.operators.common import explode_taxonomy, long_counts, pct, share, total_over
+from aspectra.operators.common import explode_taxonomy, long_counts, pct, total_over
 from aspectra.taxonomy import TELECOM, Taxonomy
 
 

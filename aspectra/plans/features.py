@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectra.operators import normalize, profiling, tfidf
-from aspectra.operators.common import explode_values
 from aspectra.plans import inputs
 from aspectra.plans.text import PREPROCESS_CORPUS_SQL, lemma_entries
 from aspectra.plans.profile import MAJORITY_SENTIMENT_SQL
 from aspectra.sources.labelled import GOLD_MENTIONS_SQL, GOLD_ROWS_SQL
 from aspectra.sources.tables import read_table
-from aspectra.taxonomy import TELECOM
 
 
 def processed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
