@@ -74,3 +74,14 @@ def test_metric_history_append_and_replace(spark, scratch):
         log_metrics(spark, report, path, "exp_a", "replace")
     runs = sorted((r["experiment_id"], r["run"]) for r in spark.read.parquet(path).collect())
     assert runs == [("exp_a", 1), ("exp_b", 1)]
+
+
+def test_embedding_head_beats_majority_and_skips_unlabelled(spark):
+    # Made-up vectors: class 0 near (1, 0), class 1 near (0, 1), one unlabelled row.
+    rows = [(i, [1.0 + (i % 7) * 0.01, (i % 5) * 0.01], 0) for i in range(300)]
+    rows += [(1000 + i, [(i % 5) * 0.01, 1.0 + (i % 7) * 0.01], 1) for i in range(100)]
+    rows.append((5000, [0.5, 0.5], None))
+    vec = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    r = embeddings.train_head(vec, seed=5).first()
+    assert r["skipped_rows"] == 1
+    assert r["accuracy"] > r["majority_accuracy"]
