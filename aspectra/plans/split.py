@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aspectra.operators import splitting
 from aspectra.plans import inputs
-from aspectra.sources.labelled import GOLD_ROWS_SQL
+from aspectra.sources.labelled import GOLD_MENTIONS_SQL, GOLD_ROWS_SQL, TAXONOMY_LIST_SQL
 
 
 def stratification_keys(spark: SparkSession, data_dir: str, min_count: int = 3) -> DataFrame:
@@ -46,3 +46,20 @@ select feedback_id, combo, case when count(*) over (partition by combo) >= 3 the
        as stratum
 from g
 """
+
+OVERSAMPLING_REPORT_SQL = f"""
+with t as (select unnest({TAXONOMY_LIST_SQL}) as aspect, generate_subscripts({TAXONOMY_LIST_SQL}, 1) as i),
+s as (select unnest(['positive', 'negative', 'neutral']) as sentiment),
+m as (select aspect, sentiment, count(*) as n from ({GOLD_MENTIONS_SQL}) group by aspect, sentiment),
+c as (select t.aspect, t.i, s.sentiment, coalesce(m.n, 0) as before
+      from t, s left join m on m.aspect = t.aspect and m.sentiment = s.sentiment),
+a as (select *, max(before) over (partition by aspect) as mx,
+             min(before) filter (where before > 0) over (partition by aspect) as min_present,
+             min(before) over (partition by aspect) as mn from c),
+b as (select *, case when min_present < 15 and before > 0 then mx - before else 0 end as added,
+             mx / greatest(mn, 1)::double as imbalance from a),
+r as (select aspect, dense_rank() over (order by imbalance desc, i) as ir from (select distinct aspect, i, imbalance from b))
+select b.aspect, b.sentiment, b.before::bigint as before, (b.before + b.added)::bigint as after,
+       b.added::bigint as added, b.imbalance, r.ir <= 3 as top3
+from b join r using (aspect)
+"""
