@@ -85,3 +85,15 @@ def test_embedding_head_beats_majority_and_skips_unlabelled(spark):
     r = embeddings.train_head(vec, seed=5).first()
     assert r["skipped_rows"] == 1
     assert r["accuracy"] > r["majority_accuracy"]
+
+
+def test_oversampling_counts_follow_the_report(spark, small_dir):
+    from aspectra.plans import split
+
+    rows = split.oversample_minority(spark, small_dir)
+    got = Counter((r["aspect"], r["sentiment"], r["drawn"]) for r in rows.collect())
+    for r in split.oversampling_report(spark, small_dir).collect():
+        assert got.get((r["aspect"], r["sentiment"], False), 0) == r["before"]
+        assert got.get((r["aspect"], r["sentiment"], True), 0) == r["added"]
+    originals = rows.where(~F.col("drawn")).select("feedback_id", "aspect").distinct().count()
+    assert originals == rows.where(~F.col("drawn")).count()
