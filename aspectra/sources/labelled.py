@@ -155,7 +155,9 @@ def write_labelled_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] =
     for name in ("aspects", "aspect_sentiments"):
         if name in df.columns and _is_nested(df, name):
             out = out.withColumn(name, F.to_json(F.col(name)))
-    writer = out.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+    # CSV writers trim values by default; text keeps its padding here.
+    writer = (out.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -57,7 +57,7 @@ def write_csv(flat: DataFrame, path: str, key: str = "feedback_id", single_file:
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
-     .csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:

@@ -95,10 +95,11 @@ def test_export_round_trip_keeps_quotes_and_line_breaks(spark, scratch):
     pred = spark.createDataFrame(
         [(1, ["billing", "roaming"], {"billing": "negative", "roaming": "neutral"}, {"billing": 0.91, "roaming": 0.5},
           "negative", 3.5),
-         (2, [], {}, {}, "neutral", 1.0)],
+         (2, [], {}, {}, "neutral", 1.0), (3, [], {}, {}, "neutral", 2.0)],
         "feedback_id long, detected_aspects array<string>, aspect_sentiments map<string,string>, "
         "confidence_scores map<string,double>, overall_sentiment string, inference_time_ms double")
-    texts = spark.createDataFrame([(1, 'He said "no", then\r\nleft, 100%'), (2, None)], "feedback_id long, feedback string")
+    texts = spark.createDataFrame([(1, 'He said "no", then\r\nleft, 100%'), (2, None), (3, "  padded\ttext  ")],
+                                  "feedback_id long, feedback string")
     path = os.path.join(scratch, "out.csv")
     results.write_csv(results.flatten(pred, texts), path)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
@@ -107,6 +108,7 @@ def test_export_round_trip_keeps_quotes_and_line_breaks(spark, scratch):
     assert back[1]["detected_aspects"] == "billing, roaming"
     assert back[1]["aspect_sentiments"] == '{"billing":"negative","roaming":"neutral"}'
     assert back[2]["aspect_count"] == 0
+    assert back[3]["feedback"] == "  padded\ttext  "
     parsed = {r["feedback_id"]: r for r in results.parse(results.read_csv(spark, path)).collect()}
     assert parsed[1]["detected_aspects"] == ["billing", "roaming"]
     assert parsed[1]["confidence_scores"] == {"billing": 0.91, "roaming": 0.5}

@@ -23,6 +23,7 @@ ROWS = [
     (8, "ok", "[]", '{"billing": "positive"}', "survey"),
     (9, "ok", '["pricing"]', "{}", "survey"),
     (10, None, '["pricing"]', '{"pricing": "neutral"}', "survey"),
+    (11, "  spaced out  ", '["pricing"]', '{"pricing": "neutral"}', " survey "),
 ]
 
 
@@ -32,7 +33,7 @@ def frame(spark):
 
 def test_gold_rows_rule(spark):
     gold = {r["feedback_id"]: r for r in labelled.gold_rows(frame(spark)).collect()}
-    assert sorted(gold) == [1, 7]
+    assert sorted(gold) == [1, 7, 11]
     assert gold[1]["aspects"] == ["network_coverage", "call_quality"]
     assert gold[1]["sentiments"] == ["negative", "neutral"]
     # Unknown names are ignored and repeats count once.
