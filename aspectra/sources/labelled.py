@@ -117,6 +117,8 @@ def read_labelled_csv(spark: SparkSession, path: str, null_values: tuple[str, ..
     """
     df = (spark.read.schema(LABELLED_CSV_SCHEMA)
           .option("header", True).option("multiLine", True)
+          # Only unquoted empty fields are null; a quoted "" stays an empty string.
+          .option("nullValue", "\u0000")
           .option("escape", '"').option("encoding", "UTF-8")
           .csv(path))
     for name in ("feedback", "source_channel"):

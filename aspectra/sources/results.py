@@ -60,9 +60,14 @@ def write_csv(flat: DataFrame, path: str, key: str = "feedback_id", single_file:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+# A null marker no real field equals: only unquoted empty fields read as null,
+# and a quoted empty field ("") stays an empty string.
+NO_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-            .option("encoding", "UTF-8").csv(path))
+            .option("encoding", "UTF-8").option("nullValue", NO_NULL_MARKER).csv(path))
 
 
 def parse(flat: DataFrame, key: str = "feedback_id") -> DataFrame:

@@ -109,6 +109,7 @@ def test_export_round_trip_keeps_quotes_and_line_breaks(spark, scratch):
     assert back[1]["aspect_sentiments"] == '{"billing":"negative","roaming":"neutral"}'
     assert back[2]["aspect_count"] == 0
     assert back[3]["feedback"] == "  padded\ttext  "
+    assert back[2]["detected_aspects"] == "" and back[2]["feedback"] is None
     parsed = {r["feedback_id"]: r for r in results.parse(results.read_csv(spark, path)).collect()}
     assert parsed[1]["detected_aspects"] == ["billing", "roaming"]
     assert parsed[1]["confidence_scores"] == {"billing": 0.91, "roaming": 0.5}
