@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from aspectra.llm.urls import LOWER, UPPER
 
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Words of which every rule needs one.
 ANCHORS = ["licen", "copyright", "copyleft", "reserved", "public domain", "spdx"]
@@ -147,12 +146,14 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     the surest detection, 0 without any.  A null text counts as empty.  One row
     comes back for each input row; other input columns are ignored.
     """
-    lowered = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    mentions = F.greatest(*[F.contains("lowered", F.lit(a.split()[0])) for a in ANCHORS])
+    # Only the first and the last piece of a split can be empty.
+    pieces = F.split(F.coalesce("text", F.lit("")), SEPARATORS)
+    empty = (F.get("pieces", F.lit(0)) == "").cast("int") + ((F.size("pieces") > 1) & (F.element_at("pieces", -1) == "")).cast("int")
+    mentions = F.greatest(*[F.contains(F.lower(F.coalesce("text", F.lit(""))), F.lit(a.split()[0])) for a in ANCHORS])
     none = "array<struct<start: bigint, label: string>>"
-    return (documents.select("doc_id", lowered.alias("lowered"))
-            .select("doc_id", F.regexp_count("lowered", F.lit(WORD)).cast("long").alias("n_words"),
-                    F.when(mentions, F.filter(F.split("lowered", SEPARATORS), lambda w: w != "")).alias("words"))
+    return (documents.select("doc_id", pieces.alias("pieces"), mentions.alias("mentions"))
+            .select("doc_id", (F.size("pieces") - empty).cast("long").alias("n_words"),
+                    F.when(F.col("mentions"), F.transform(F.filter("pieces", lambda w: w != ""), lambda w: F.translate(w, UPPER, LOWER))).alias("words"))
             .select("doc_id", "n_words", F.coalesce(_base_places(F.col("words")), F.array().cast(none)).alias("base"), F.array_join("words", " ").alias("plain"))
             .select("doc_id", "n_words", "base", _detections(F.col("plain")).alias("found"))
             .select("doc_id", "n_words", "base", _undominated(F.col("found")).alias("found"))
