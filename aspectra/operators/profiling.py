@@ -234,7 +234,7 @@ def length_histogram(gold: DataFrame, bins: int = 30) -> DataFrame:
     s2 = F.sum(F.col("cnt") * F.col("wc") * F.col("wc")).over(w)
     stats = h.select(
         "wc", "cnt", n.alias("n"), (s1 / n).alias("mean"),
-        F.sqrt(F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1))).alias("std"),
+        F.sqrt(F.greatest(F.lit(0.0), F.coalesce(F.try_divide(s2 - s1 * s1 / n, n - 1), F.lit(0.0)))).alias("std"),
         F.min("wc").over(w).alias("mn"), F.max("wc").over(w).alias("mx"))
     lo = F.when(F.col("mx") == F.col("mn"), F.col("mn") - 0.5).otherwise(F.col("mn").cast("double"))
     hi = F.when(F.col("mx") == F.col("mn"), F.col("mx") + 0.5).otherwise(F.col("mx").cast("double"))
@@ -251,12 +251,12 @@ def length_histogram(gold: DataFrame, bins: int = 30) -> DataFrame:
     bw = F.pow(F.col("n").cast("double"), -0.2) * F.col("std")
     grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("b"))
     centre = (edge(F.col("b")) + edge(F.col("b") + 1)) / 2
-    contrib = F.col("cnt") * F.exp(-0.5 * F.pow((centre - F.col("wc")) / bw, 2))
+    contrib = F.col("cnt") * F.exp(-0.5 * F.pow(F.try_divide(centre - F.col("wc"), bw), 2))
     per_bin = grid.groupBy("b").agg(
         F.first(edge(F.col("b"))).alias("lower"), F.first(edge(F.col("b") + 1)).alias("upper"),
         F.sum(F.when(F.col("_g") == F.col("b"), F.col("cnt")).otherwise(0)).alias("rows"),
         F.sum(contrib).alias("k"), F.first("n").alias("n"), F.first(bw).alias("bw"))
-    density = F.when(F.col("bw") > 0, F.col("k") / (F.col("n") * F.col("bw") * math.sqrt(2 * math.pi)))
+    density = F.when(F.col("bw") > 0, F.try_divide(F.col("k"), F.col("n") * F.col("bw") * math.sqrt(2 * math.pi)))
     return per_bin.select((F.col("b") + 1).cast("int").alias("bin"), "lower", "upper",
                           F.col("rows").cast("long").alias("rows"), density.alias("density"))
 

@@ -2,10 +2,10 @@
 
 `Window.partitionBy(group).orderBy(...)` sends every row of a group to one
 task, so a group holding a third of the data becomes a third of the job in
-one task.  `rank_within_groups` instead range-partitions on (group, order),
-which splits a large group across many tasks, numbers rows inside each
-partition, and adds the row counts of the group's earlier partitions, which
-come from a small per-(partition, group) table.
+one task.  `rank_within_groups` orders rows by a hash and uses its leading bits
+as a bucket: rows are ranked within (group, bucket), and the row counts of the
+group's earlier buckets are added.  Bucket and rank depend on nothing but the
+rows, so a recomputed or differently partitioned run gives the same ranks.
 """
 
 from __future__ import annotations
@@ -15,28 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKET_BITS = 12
+
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                       rank_col: str = "rank", size_col: str = "group_n",
-                       partitions: int | None = None) -> DataFrame:
+                       rank_col: str = "rank", size_col: str = "group_n") -> DataFrame:
     """Add the 1-based position of each row within its group and the group size.
 
-    `order_cols` must order rows totally (end with a unique column) and the
-    group columns must be non-null.  The per-(partition, group) table has at
-    most partitions + groups rows and is broadcast back.
+    The first of `order_cols` must be a 64-bit hash; together they must order
+    rows totally (end with a unique column).  The group columns must be non-null.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, *order_cols]
-    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    stats = tagged.groupBy("_pid", *group_cols).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*group_cols).orderBy("_pid")
-    stats = stats.select(
-        "_pid", *group_cols, "_first",
-        F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.sum("_cnt").over(Window.partitionBy(*group_cols)).alias(size_col))
-    out = tagged.join(F.broadcast(stats), ["_pid", *group_cols])
-    return out.withColumn(rank_col, (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("long")).drop(
-        "_pid", "_idx", "_first", "_before")
+    keys = [*group_cols, "_bucket"]
+    # A signed shift keeps the order of the hashes.
+    bucketed = df.withColumn("_bucket", F.shiftright(F.col(order_cols[0]), 64 - BUCKET_BITS))
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    sizes = sizes.select(*keys, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"), F.sum("_cnt").over(group).alias(size_col))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
+    return (bucketed.withColumn("_within", within).join(sizes, keys)
+            .withColumn(rank_col, (F.col("_within") + F.col("_before")).cast("long")).drop("_bucket", "_within", "_before"))
