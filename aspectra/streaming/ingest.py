@@ -1,22 +1,19 @@
 """Structured Streaming ingest of uploaded rows.
 
-Upload rows arrive as Parquet files.  Each micro-batch is upserted into the
-current-version table (`sources.upsert`), keyed by (upload_id, row_number),
-and the clean-text table is refreshed for the buckets that batch touched
-only.  The clean table keeps every current row with a `kept` flag, so a
-correction that empties a row's text also withdraws the row; readers see the
-kept rows.
+Upload rows arrive as Parquet files.  Each micro-batch is merged into two keyed
+tables (`sources.upsert`): the current version of every row, and its clean text
+with a `kept` flag, so a correction that empties a row's text also withdraws the
+row; readers see the kept rows.
 
 Late rows need no watermark: the newest `ingested_at` wins whenever a row
-arrives, and nothing is ever emitted early.  Restarting from the checkpoint
-replays an unfinished micro-batch under the same epoch id, which the merge
-log recognises, so a stop loses nothing and duplicates nothing.
+arrives, and nothing is ever emitted early.  After a stop, the stream replays
+the unfinished micro-batch under its epoch id, and each table takes it in if it
+had not done so yet.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,42 +50,30 @@ def clean_flagged(current: DataFrame, uploads: DataFrame) -> DataFrame:
                     "ingested_at", is_kept(F.col("text")).alias("kept"))
 
 
-def refresh_clean(spark: SparkSession, target: str, uploads: DataFrame, touched: list[int],
-                  buckets: int = upsert.DEFAULT_BUCKETS) -> None:
-    """Rewrite the clean table's buckets `touched` from the current table."""
-    if not touched:
-        return
-    cur = upsert.read_target(spark, os.path.join(target, CURRENT))
-    cur = cur.where(F.col(upsert.BUCKET).isin(touched)).drop(upsert.BUCKET)
-    out = clean_flagged(cur, uploads).withColumn(upsert.BUCKET, upsert.bucket_of(upsert.UPLOAD_KEYS, buckets))
-    (out.repartition(upsert.BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(upsert.BUCKET).parquet(upsert.data_path(os.path.join(target, CLEAN))))
+def combine_clean(rows: DataFrame) -> DataFrame:
+    """The latest version per row (equal times are the same version)."""
+    latest = F.max_by(F.struct("column_used", "feedback", "ingested_at", "kept"), "ingested_at")
+    return rows.groupBy("upload_id", "row_number").agg(latest.alias("_v")).select("upload_id", "row_number", "_v.*")
 
 
-def ingest_batch(spark: SparkSession, target: str, uploads: DataFrame, batch: DataFrame, batch_id: str,
-                 buckets: int = upsert.DEFAULT_BUCKETS) -> list[int]:
-    """Upsert one batch of raw upload rows and refresh the clean rows it affects."""
-    touched = upsert.merge_upload_rows(spark, os.path.join(target, CURRENT), batch,
-                                       batch_id=batch_id, buckets=buckets)
-    refresh_clean(spark, target, uploads, touched, buckets)
-    return touched
+def ingest_batch(spark: SparkSession, target: str, uploads: DataFrame, batch: DataFrame, batch_id: str) -> None:
+    """Merge one batch of raw upload rows into the current and the clean table."""
+    upsert.merge_upload_rows(spark, os.path.join(target, CURRENT), batch, batch_id)
+    clean = clean_flagged(upsert.combine_upload_rows(batch), uploads)
+    upsert.merge(spark, os.path.join(target, CLEAN), clean, combine_clean, batch_id)
 
 
 def run_ingest(spark: SparkSession, rows_path: str, uploads: DataFrame, target: str,
-               max_files_per_trigger: int | None = None, buckets: int = upsert.DEFAULT_BUCKETS,
-               on_batch: Callable[[list[int]], None] | None = None) -> None:
+               max_files_per_trigger: int | None = None) -> None:
     """Ingest every upload row file available now, then stop.
 
     `target` holds the current table, the clean table and the stream's
     checkpoint; calling again resumes from where the last run stopped.
-    `on_batch` is called after each micro-batch with its touched buckets.
     """
     stream = file_stream(spark, rows_path, max_files_per_trigger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        touched = ingest_batch(spark, target, uploads, batch, f"epoch-{epoch_id}", buckets)
-        if on_batch is not None:
-            on_batch(touched)
+        ingest_batch(spark, target, uploads, batch, f"epoch-{epoch_id}")
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", os.path.join(target, CHECKPOINT))
@@ -98,7 +83,7 @@ def run_ingest(spark: SparkSession, rows_path: str, uploads: DataFrame, target:
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
     """The kept clean rows: upload_id, row_number, column_used, feedback, ingested_at."""
-    df = upsert.read_target(spark, os.path.join(target, CLEAN))
+    df = upsert.read_table(spark, os.path.join(target, CLEAN), combine_clean)
     if df is None:
         schema = "upload_id long, row_number long, column_used string, feedback string, ingested_at timestamp"
         return spark.createDataFrame([], schema)

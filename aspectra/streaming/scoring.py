@@ -1,19 +1,13 @@
-"""Streaming scoring of uploaded rows with a fixed trained model, with
-running per-upload sentiment summaries.
-
-Each micro-batch of raw upload rows is first ingested (`streaming.ingest`):
-the current-version table and the clean table are updated for the keys it
-touches.  Then only those keys are scored, and two keyed tables are merged:
-
-* scores (upload_id, row_number): the prediction of the current version, or
-  a tombstone (`kept` false) when the current version has no usable text;
-* summary (upload_id): running counts per upload, updated by the difference
-  between the new and the previous scores of the batch's keys.
-
-The summary delta is computed before either table is merged, and both merges
-are logged under the epoch id, so replaying an epoch after a failure neither
-double counts nor loses a row.  Work per batch follows the batch size, not
-the table size.
+"""Streaming scoring of uploaded rows with a fixed trained model, and
+per-upload sentiment summaries.
+
+Each micro-batch of raw upload rows is first ingested (`streaming.ingest`).
+Then the batch's own rows are scored and merged into a table of scores keyed by
+(upload_id, row_number), which holds the prediction of a row's latest version,
+or a tombstone (`kept` false) when that version has no usable text.  Summaries
+count the latest scores of each upload.  Every table takes in each micro-batch
+exactly once, so a replay after a stop finishes what is missing.  Work per batch
+follows the batch size, not the table size.
 """
 
 from __future__ import annotations
@@ -29,7 +23,6 @@ from aspectra.sources import upsert
 from aspectra.streaming import ingest
 
 SCORES = "scores"
-SUMMARY = "summary"
 SUMMARY_COUNTS = ("rows", "with_aspects", "positive", "negative", "neutral", "mentions", "negative_mentions")
 
 
@@ -41,16 +34,12 @@ def _combine_scores(rows: DataFrame) -> DataFrame:
     return g.select("upload_id", "row_number", "_v.*").select(*rows.columns)
 
 
-def _combine_summary(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("upload_id").agg(*[F.sum(c).cast("long").alias(c) for c in SUMMARY_COUNTS])
-
-
-def _contribution(scores: DataFrame, sign: int) -> DataFrame:
+def _contribution(scores: DataFrame) -> DataFrame:
     kept = F.col("kept")
     sents = F.map_values("aspect_sentiments")
 
     def n(c: Column) -> Column:
-        return (F.when(kept, c).otherwise(F.lit(0)) * F.lit(sign)).cast("long")
+        return F.when(kept, c).otherwise(F.lit(0)).cast("long")
 
     return scores.select(
         "upload_id", n(F.lit(1)).alias("rows"), n((F.size("detected_aspects") > 0).cast("int")).alias("with_aspects"),
@@ -60,14 +49,11 @@ def _contribution(scores: DataFrame, sign: int) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, target: str, uploads: DataFrame, model: ModelTables, lemmas: DataFrame,
-                batch: DataFrame, batch_id: str, buckets: int = upsert.DEFAULT_BUCKETS) -> None:
-    keys = batch.select("upload_id", "row_number").distinct()
-    touched = ingest.ingest_batch(spark, target, uploads, batch, batch_id, buckets)
-    if not touched:
+                batch: DataFrame, batch_id: str) -> None:
+    ingest.ingest_batch(spark, target, uploads, batch, batch_id)
+    if upsert.is_merged(spark, os.path.join(target, SCORES), batch_id):
         return
-    clean = upsert.read_target(spark, os.path.join(target, ingest.CLEAN))
-    clean = clean.where(F.col(upsert.BUCKET).isin(touched)).drop(upsert.BUCKET).join(
-        keys, ["upload_id", "row_number"], "left_semi")
+    clean = ingest.clean_flagged(upsert.combine_upload_rows(batch), uploads)
     keyed = clean.where("kept").select(F.struct("upload_id", "row_number").alias("_key"), "feedback")
     processed = normalize.preprocess(keyed, lemmas, text_col="feedback", key="_key")
     pred = scoring.predict(processed.select("_key", "processed_text"), model, key="_key")
@@ -75,27 +61,16 @@ def score_batch(spark: SparkSession, target: str, uploads: DataFrame, model: Mod
                        "detected_aspects", "aspect_sentiments", "confidence_scores", "overall_sentiment")
     new = clean.select("upload_id", "row_number", "ingested_at", "kept").join(
         pred, ["upload_id", "row_number"], "left")
-    new = new.checkpoint(eager=True)
-    old = upsert.read_target(spark, os.path.join(target, SCORES))
-    delta = _contribution(new, 1)
-    if old is not None:
-        old = old.where(F.col(upsert.BUCKET).isin(touched)).drop(upsert.BUCKET).join(
-            keys, ["upload_id", "row_number"], "left_semi")
-        delta = delta.unionByName(_contribution(old, -1))
-    delta = _combine_summary(delta).checkpoint(eager=True)
-    upsert.merge(spark, os.path.join(target, SUMMARY), delta, ("upload_id",), _combine_summary, batch_id, buckets)
-    upsert.merge(spark, os.path.join(target, SCORES), new, ("upload_id", "row_number"), _combine_scores, batch_id,
-                 buckets)
+    upsert.merge(spark, os.path.join(target, SCORES), new, _combine_scores, batch_id)
 
 
 def run_scoring(spark: SparkSession, rows_path: str, uploads: DataFrame, model: ModelTables, lemmas: DataFrame,
-                target: str, max_files_per_trigger: int | None = None,
-                buckets: int = upsert.DEFAULT_BUCKETS) -> None:
+                target: str, max_files_per_trigger: int | None = None) -> None:
     """Score every upload row file available now, then stop; calling again resumes."""
     stream = ingest.file_stream(spark, rows_path, max_files_per_trigger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        score_batch(spark, target, uploads, model, lemmas, batch, f"epoch-{epoch_id}", buckets)
+        score_batch(spark, target, uploads, model, lemmas, batch, f"epoch-{epoch_id}")
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", os.path.join(target, "_scoring_checkpoint"))
@@ -104,8 +79,9 @@ def run_scoring(spark: SparkSession, rows_path: str, uploads: DataFrame, model:
 
 
 def read_summary(spark: SparkSession, target: str) -> DataFrame:
-    """Per upload with scored rows: the running counts and the negative shares."""
-    s = upsert.read_target(spark, os.path.join(target, SUMMARY)).drop(upsert.BUCKET).where(F.col("rows") > 0)
+    """Per upload with scored rows: the counts over its latest scores and the negative shares."""
+    scores = upsert.read_table(spark, os.path.join(target, SCORES), _combine_scores)
+    s = _contribution(scores).groupBy("upload_id").agg(*[F.sum(c).alias(c) for c in SUMMARY_COUNTS]).where(F.col("rows") > 0)
     return s.select("upload_id", *SUMMARY_COUNTS,
                     (F.col("negative") / F.col("rows")).alias("negative_share"),
                     F.when(F.col("mentions") > 0, F.col("negative_mentions") / F.col("mentions"))
