@@ -75,11 +75,15 @@ def _shingles(words: Column) -> Column:
     return F.transform(_run_starts(words), lambda i: F.slice(words, i + 1, SHINGLE_WORDS))
 
 
-def _fingerprint(words: Column) -> Column:
-    """SimHash: each bit is the sign of a vote by all runs of five words, weighted by their letters."""
-    votes = F.transform(_shingles(words), lambda s: F.struct(F.xxhash64(s).alias("hash"), F.length(F.array_join(s, "")).alias("weight")))
+def _votes(words: Column) -> Column:
+    """Hash and weight (its letters) of each run of five words."""
+    return F.transform(_shingles(words), lambda s: F.struct(F.xxhash64(s).alias("hash"), F.length(F.array_join(s, "")).alias("weight")))
+
+
+def _fingerprint(votes: str) -> Column:
+    """SimHash: each of 64 bits is the sign of the weighted vote of all runs."""
     bit = lambda b: F.aggregate(votes, F.lit(0), lambda total, v: total + F.when(
-        F.call_function("shiftright", v["hash"], b).bitwiseAND(F.lit(1).cast("long")) == 1, v["weight"]).otherwise(-v["weight"]))
+        F.call_function("getbit", v["hash"], b) == 1, v["weight"]).otherwise(-v["weight"]))
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: F.when(
         bit(b) > 0, bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b))).otherwise(bits))
 
@@ -125,9 +129,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     first = F.col("at") - F.col("place")
     windows = (runs.join(near(places), "hash").where((first >= 0) & (first + F.col("n_words") <= F.size("words")))
                .select("doc_id", (first - (F.get("words", F.lit(0)) == "").cast("int")).alias("first_word"), "n_words", F.slice("words", first + 1, F.col("n_words")).alias("window")).distinct())
-    # Stored, so that fingerprints and similarities are computed once and not again in every condition on them.
-    marked = stored(stored(windows, "windows").withColumn("print", _fingerprint(F.col("window"))), "prints")
-    known = stored(items.select("item_id", "item", F.size("item").alias("n_words"), _fingerprint(F.col("item")).alias("item_print")), "items")
+    # Stored, so that votes, fingerprints and similarities are computed once and not again wherever they are used.
+    windows = stored(windows.withColumn("votes", _votes(F.col("window"))), "windows")
+    marked = stored(windows.withColumn("print", _fingerprint("votes")).drop("votes"), "prints")
+    known = stored(items.select("item_id", "item", F.size("item").alias("n_words"), _votes(F.col("item")).alias("votes")), "items")
+    known = stored(known.withColumn("item_print", _fingerprint("votes")).drop("votes"), "items")
     pairs = stored(marked.select("*", F.inline(_blocks("print")))
              .join(near(known.select("*", F.inline(_blocks("item_print")))), ["n_words", "block", "bits"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)

@@ -99,6 +99,8 @@ USES = [
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """All rules in order: priority, label, keyword, regular expression over lower-case words, confidence."""
     named = [(priority, label, keyword, around.format(name=name), sure) for label, keyword, name in NAMES for priority, around, sure in USES]
+    # A name that says `license` itself needs no more around it.
+    named += [(3, label, keyword, name, 0.8) for label, keyword, name in NAMES if "licen" in name]
     return [(p, label, keyword, f"(?<![^ ])(?:{expression})(?![^ ])", sure) for p, label, keyword, expression, sure in named + NOTICES]
 
 
