@@ -200,17 +200,62 @@ class ToxicityModel:
     base: float  # chance for a document without any
 
 
-def _frequent_in_toxic(hashes: np.ndarray, owners: np.ndarray, labels: np.ndarray,
-                       false_discoveries: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features found in toxic texts more often than chance allows: hash, precision and first position in the sorted input.
+def _without_copies(texts: pa.Array, labels: np.ndarray, bands: int = 10, rows: int = 3) -> np.ndarray:
+    """Mark one text of each group of near copies with one label, found by MinHash bands over their words.
 
-    The input has one (hash, text) pair for each feature of each text.
+    Copies of one toxic text would otherwise make all its words look toxic.
     """
-    if not len(hashes):
-        return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, np.int64)
-    entries, first, among = np.unique(hashes, return_index=True, return_counts=True)
-    toxic = np.add.reduceat(labels[owners], first)
-    chance = np.clip(max(labels[np.unique(owners)].mean(), labels[owners].mean()), 1e-6, 1 - 1e-6)
+    seeds = mix(np.arange(bands * rows, dtype=np.uint64) + np.uint64(99))
+    seen: set[tuple[int, int, bytes]] = set()
+    fresh = np.ones(len(texts), bool)
+    for part, data, bounds in byte_blocks(texts):
+        is_word = _WORD[data]
+        starts = word_starts(is_word, bounds)
+        hashes = word_hashes(data, is_word, starts)
+        ends = np.searchsorted(starts, bounds)
+        for i, (begin, end) in enumerate(zip(ends, ends[1:]), part.start):
+            if begin == end:
+                continue
+            words = np.unique(hashes[begin:end])
+            least = np.array([mix(words ^ seed).min() for seed in seeds]).reshape(bands, rows)
+            keys = {(int(labels[i]), band, values.tobytes()) for band, values in enumerate(least)}
+            fresh[i] = seen.isdisjoint(keys)
+            seen |= keys
+    return fresh
+
+
+def _text_features(texts: pa.Array, chosen: np.ndarray, whole: bool, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (hash, text) pairs and a start position of each, for the chosen texts and, if given, the known hashes."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32))]
+    for rows, data, bounds in byte_blocks(texts):
+        for found, starts, size in _features(data, bounds):
+            if (size == 0) != whole:
+                continue
+            owner = np.searchsorted(bounds, starts, "right") - 1
+            keep = chosen[owner + rows.start]
+            if known is not None:
+                keep &= np.isin(found, known)
+            found, owner, starts = found[keep], owner[keep], starts[keep]
+            order = np.lexsort((owner, found))
+            found, owner, starts = found[order], owner[order], starts[order]
+            fresh = np.ones(len(found), bool)
+            fresh[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+            parts.append((found[fresh], (owner + rows.start)[fresh].astype(np.int32), (starts - bounds[owner])[fresh].astype(np.int32)))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _toxic_features(texts: pa.Array, labels: np.ndarray, chosen: np.ndarray, whole: bool, false_discoveries: float) -> tuple[np.ndarray, ...]:
+    """Features found in toxic texts more often than chance allows: hash, precision, and a text and place that has it.
+
+    Also returns which texts have one.  Only features of toxic texts are held in memory.
+    """
+    inside = _text_features(texts, chosen & (labels == 1), whole)
+    outside = _text_features(texts, chosen & (labels == 0), whole, np.unique(inside[0]))
+    entries, first, toxic = np.unique(inside[0], return_index=True, return_counts=True)
+    among = toxic + np.bincount(np.searchsorted(entries, outside[0]), minlength=len(entries)).astype(np.int64)
+    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    chance = max(labels[chosen].mean(), lengths[chosen & (labels == 1)].sum() / max(1, lengths[chosen].sum())) if chosen.any() else 0.5
+    chance = np.clip(chance, 1e-6, 1 - 1e-6)
     share = np.clip(toxic / among, 1e-9, 1 - 1e-9)
     # Chernoff's bound on the chance to see so many toxic texts among those with the feature.
     distance = share * np.log(share / chance) + (1 - share) * np.log((1 - share) / (1 - chance))
@@ -221,39 +266,24 @@ def _frequent_in_toxic(hashes: np.ndarray, owners: np.ndarray, labels: np.ndarra
     limit = ranked[passed[-1]] if len(passed) else -1.0
     precision = (toxic + 0.2) / (among + 0.5)
     kept = np.flatnonzero(tested & (luck <= limit) & (precision >= 0.5))
-    return entries[kept], precision[kept], first[kept]
+    explained = np.zeros(len(texts), bool)
+    for found, owners, _ in (inside, outside):
+        explained[owners[np.isin(found, entries[kept])]] = True
+    return entries[kept], precision[kept], inside[1][first[kept]], inside[2][first[kept]], explained
 
 
 def fit_toxicity_model(texts: list[str], labels: list[int], pairs: np.ndarray, false_discoveries: float = 0.01) -> ToxicityModel:
-    """Learn the lexicon: entries found in toxic texts more often than chance allows."""
+    """Learn the lexicon; word beginnings only have to explain what whole words leave open."""
     labels = np.asarray(labels)
-    hashes, owners, samples = [], [], []
     lowered = pc.utf8_lower(pa.array(texts, pa.large_string()))
-    for rows, data, bounds in byte_blocks(lowered):
-        for found, starts, size in _features(data, bounds):
-            owner = np.searchsorted(bounds, starts, "right") - 1 + rows.start
-            hashes.append(found)
-            owners.append(owner)
-            samples.append(np.stack([owner, starts - bounds[owner - rows.start], np.full(len(starts), size)], axis=1))
-    hashes, owners, samples = np.concatenate(hashes), np.concatenate(owners), np.concatenate(samples)
-    order = np.lexsort((owners, hashes))
-    hashes, owners, samples = hashes[order], owners[order], samples[order]
-    fresh = np.ones(len(hashes), bool)
-    fresh[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-    hashes, owners, samples = hashes[fresh], owners[fresh], samples[fresh]
-    # Word beginnings only have to explain what whole words leave open.
-    whole = samples[:, 2] == 0
-    words, word_precision, firsts = _frequent_in_toxic(hashes[whole], owners[whole], labels, false_discoveries)
-    explained = np.zeros(len(texts), bool)
-    explained[owners[np.isin(hashes, words)]] = True
-    rest = np.flatnonzero(~whole & ~explained[owners])
-    stems, stem_precision, _ = _frequent_in_toxic(hashes[rest], owners[rest], labels, false_discoveries)
-    explained[owners[np.isin(hashes, stems)]] = True
+    fresh = _without_copies(lowered, labels)
+    lowered, labels = lowered.filter(pa.array(fresh)), labels[fresh]
+    words, word_precision, owners, starts, explained = _toxic_features(lowered, labels, np.ones(len(labels), bool), True, false_discoveries)
+    stems, stem_precision, _, _, more = _toxic_features(lowered, labels, ~explained, False, false_discoveries)
+    explained |= more
     base = float((labels[~explained].sum() + 0.1) / ((~explained).sum() + 1))
-    spelled = []
-    for owner, start, _ in samples[whole][firsts[word_precision >= 0.9]]:
-        text = lowered[int(owner)].as_py().encode()
-        spelled.append(re.match(rb"[a-z\x80-\xff]*", text[start:])[0].decode("utf-8", "ignore"))
+    spelled = [re.match(rb"[a-z\x80-\xff]*", lowered[int(owner)].as_py().encode()[start:])[0].decode("utf-8", "ignore")
+               for owner, start, sure in zip(owners, starts, word_precision) if sure >= 0.9]
     entries, precision = np.append(words, stems), np.append(word_precision, stem_precision)
     order = np.argsort(entries)
     return ToxicityModel(letter_model(pairs, spelled), entries[order], precision[order], min(base, 0.5))
