@@ -41,13 +41,15 @@ def load_vocabulary(vocab: DataFrame, max_size: int = MAX_VOCABULARY) -> dict[st
     return table
 
 
-def wordpiece(word_list: list[str], table: dict[str, int], unk: int, limit: int) -> list[int]:
+def wordpiece(word_list: list[str], table: dict[str, int], unk: int, limit: int, longest: int | None = None) -> list[int]:
     """Greedy longest-match-first pieces of each word, at most `limit` ids."""
+    # No piece can be longer than the longest token, so a long word costs no more per character than a short one.
+    longest = longest or max(map(len, table))
     out: list[int] = []
     for w in word_list:
         start, pieces = 0, []
         while start < len(w):
-            end = len(w)
+            end = min(len(w), start + longest)
             found = None
             while end > start:
                 piece = w[start:end] if start == 0 else "##" + w[start:end]
