@@ -94,8 +94,8 @@ def with_errors(e: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- detection
-def detection_per_aspect(e: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFrame:
-    """2x2 detection counts and precision, recall, F1 per model, checkpoint and aspect.
+def detection_per_aspect(e: DataFrame, taxonomy: Taxonomy = TELECOM, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """2x2 detection counts and precision, recall, F1 per model, checkpoint (or other `keys`) and aspect.
 
     One wide aggregation counts tp, fp and fn of every aspect, rows and exact
     set matches in a single pass; the result is unpivoted into rows.
@@ -107,29 +107,29 @@ def detection_per_aspect(e: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFram
         aggs += [F.count_if(c["in_gold"] & c["in_pred"]).alias(f"tp{i}"),
                  F.count_if(~c["in_gold"] & c["in_pred"]).alias(f"fp{i}"),
                  F.count_if(c["in_gold"] & ~c["in_pred"]).alias(f"fn{i}")]
-    wide = e.groupBy(*KEYS).agg(*aggs)
+    wide = e.groupBy(*keys).agg(*aggs)
     entries = F.array(*[F.struct(F.lit(a).alias("aspect"), F.lit(i).alias("aspect_idx"),
                                  F.col(f"tp{i}").alias("tp"), F.col(f"fp{i}").alias("fp"), F.col(f"fn{i}").alias("fn"))
                         for i, a in enumerate(taxonomy.aspects)])
-    long = wide.select(*KEYS, "rows", "exact", F.inline(entries))
+    long = wide.select(*keys, "rows", "exact", F.inline(entries))
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return long.select(
-        *KEYS, "aspect", "aspect_idx", "rows", "exact", tp, fp, fn,
+        *keys, "aspect", "aspect_idx", "rows", "exact", tp, fp, fn,
         (F.col("rows") - tp - fp - fn).alias("tn"),
         safe_ratio(tp, tp + fp).alias("precision"), safe_ratio(tp, tp + fn).alias("recall"),
         safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
 
 
-def detection_metrics(per_aspect: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFrame:
+def detection_metrics(per_aspect: DataFrame, taxonomy: Taxonomy = TELECOM, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Hamming loss, micro and macro precision/recall/F1 and exact-set accuracy."""
-    a = per_aspect.groupBy(*KEYS).agg(
+    a = per_aspect.groupBy(*keys).agg(
         F.first("rows").alias("rows"), F.first("exact").alias("exact"),
         F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"),
         F.avg("precision").alias("macro_precision"), F.avg("recall").alias("macro_recall"),
         F.avg("f1").alias("macro_f1"))
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return a.select(
-        *KEYS, F.col("rows").cast("long").alias("rows"),
+        *keys, F.col("rows").cast("long").alias("rows"),
         safe_ratio(fp + fn, F.col("rows") * taxonomy.n_aspects).alias("hamming_loss"),
         safe_ratio(tp, tp + fp).alias("micro_precision"), safe_ratio(tp, tp + fn).alias("micro_recall"),
         safe_ratio(2 * tp, 2 * tp + fp + fn).alias("micro_f1"),
@@ -138,27 +138,27 @@ def detection_metrics(per_aspect: DataFrame, taxonomy: Taxonomy = TELECOM) -> Da
 
 
 # ---------------------------------------------------------------- sentiment
-def sentiment_confusion_counts(e: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFrame:
-    """Counts per (model, checkpoint, mode, aspect, true, predicted sentiment).
+def sentiment_confusion_counts(e: DataFrame, taxonomy: Taxonomy = TELECOM, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """Counts per (model, checkpoint or other `keys`, mode, aspect, true, predicted sentiment).
 
     Mode 'gold' pairs gold mentions that were predicted; mode 'cascade' pairs
     every gold mention, a missed one predicted as the default sentiment.
     """
     default = F.lit(taxonomy.default_sentiment)
-    m = e.select(*KEYS, F.explode(F.filter("cells", lambda c: c["in_gold"])).alias("c"))
+    m = e.select(*keys, F.explode(F.filter("cells", lambda c: c["in_gold"])).alias("c"))
     c = F.col("c")
     modes = F.filter(F.array(
         F.when(c["in_pred"], F.struct(F.lit("gold").alias("mode"), c["pred_sentiment"].alias("p"))),
         F.struct(F.lit("cascade").alias("mode"), F.coalesce(c["pred_sentiment"], default).alias("p"))),
         lambda x: x.isNotNull())
-    pairs = m.select(*KEYS, c["aspect"].alias("aspect"), c["true_sentiment"].alias("t"),
+    pairs = m.select(*keys, c["aspect"].alias("aspect"), c["true_sentiment"].alias("t"),
                      F.explode(modes).alias("x"))
-    return pairs.groupBy(*KEYS, F.col("x.mode").alias("mode"), "aspect", "t", F.col("x.p").alias("p")).agg(
+    return pairs.groupBy(*keys, F.col("x.mode").alias("mode"), "aspect", "t", F.col("x.p").alias("p")).agg(
         F.count(F.lit(1)).alias("n"))
 
 
-def _with_overall(conf: DataFrame) -> DataFrame:
-    overall = conf.groupBy(*KEYS, "mode", "t", "p").agg(F.sum("n").alias("n")).withColumn("aspect", F.lit(OVERALL))
+def _with_overall(conf: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    overall = conf.groupBy(*keys, "mode", "t", "p").agg(F.sum("n").alias("n")).withColumn("aspect", F.lit(OVERALL))
     return conf.unionByName(overall.select(conf.columns))
 
 
@@ -173,10 +173,10 @@ def _class_stats(conf: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("x.st").alias("st"), F.sum("x.sp").alias("sp"), F.sum("x.tp").alias("tp"))
 
 
-def sentiment_metrics(conf: DataFrame) -> DataFrame:
+def sentiment_metrics(conf: DataFrame, by: tuple[str, ...] = KEYS) -> DataFrame:
     """Accuracy, macro-F1, weighted-F1 and n per aspect and pooled ('_overall')."""
-    keys = [*KEYS, "mode", "aspect"]
-    s = _class_stats(_with_overall(conf), keys).where((F.col("st") + F.col("sp")) > 0)
+    keys = [*by, "mode", "aspect"]
+    s = _class_stats(_with_overall(conf, by), keys).where((F.col("st") + F.col("sp")) > 0)
     f1 = safe_ratio(2 * F.col("tp"), F.col("st") + F.col("sp"))
     a = s.groupBy(*keys).agg(
         F.sum("tp").alias("tp"), F.sum("st").alias("n"), F.avg(f1).alias("macro_f1"),

@@ -1,29 +1,25 @@
 """Text normalisation of feedback: clean, tokenise, drop stopwords, lemmatise.
 
 Cleaning, tokenising and stopword removal are column expressions.
-Lemmatisation looks tokens up in a lemma table (word, pos, lemma).  A lemma
-table of checked small size becomes a literal map inside the plan, so the
-lookup is one array `transform` with no join and no shuffle.  A larger table
-takes the relational path: tokens are exploded with their positions, joined
-to the deduplicated table (broadcast when its size allows) and regrouped per
-key; input rows hash-partitioned by the key need no shuffle for the regroup.
+Lemmatisation looks tokens up in a lemma table (word, pos, lemma), which is as
+large as a language's dictionary whatever the number of texts.  Each executor
+gets the table once, and tokens are looked up a column batch at a time, with no
+join and no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectra.functions import lexicon, text
-from aspectra.operators.lookup import sized
 
 POS_PRIORITY = ("n", "v", "a", "r")
 
-# Lemma tables up to this many words are inlined into the plan as a map.
-MAX_INLINE_LEMMAS = 50_000
-
 
 def lemma_lookup(entries: DataFrame, priority: tuple[str, ...] = POS_PRIORITY) -> DataFrame:
     """One lemma per word: the entry with the first part of speech in `priority`."""
@@ -38,53 +34,35 @@ def tokens_pipeline(df: DataFrame, text_col: str = "feedback") -> DataFrame:
             .withColumn("kept", text.remove_stopwords(F.col("tokens"))))
 
 
-def inline_lemmas(lookup: DataFrame, max_words: int = MAX_INLINE_LEMMAS) -> dict[str, str] | None:
-    """The (word, lemma) lookup as a dictionary to inline into the plan, or
-    None when it has more than `max_words` words.  Only the bounded lookup
-    reaches the driver."""
-    head = lookup.select("word", "lemma").limit(max_words + 1).collect()
-    if len(head) > max_words:
-        return None
-    return {r["word"]: r["lemma"] for r in head}
-
-
-def lemmatize_tokens(tokens: Column, lemmas: dict[str, str],
-                     domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS) -> Column:
-    """Each token replaced by its lemma from `lemmas`; domain terms and unknown
-    tokens unchanged.  Membership is an `isin` (a hash-set lookup); only
-    tokens known to have a lemma consult the literal map."""
-    protected = sorted(set(domain_terms))
-    if not lemmas:
-        return tokens
-    words = sorted(lemmas)
-    table = F.map_from_arrays(F.array(*[F.lit(w) for w in words]), F.array(*[F.lit(lemmas[w]) for w in words]))
-    return F.transform(tokens, lambda w: F.when(w.isin(*protected), w)
-                       .when(w.isin(*words), F.try_element_at(table, w)).otherwise(w))
+def replace_items(lists: pa.Array, words: pa.Array, lemmas: pa.Array) -> pa.Array:
+    """Lists of strings in which each item found in `words` is the lemma at its place; null lists stay null."""
+    items = pc.list_flatten(lists)
+    found = pc.take(lemmas, pc.index_in(items, value_set=words))
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    offsets = pa.array([0, *sizes.cumsum()], pa.int32())
+    return pa.ListArray.from_arrays(offsets, pc.coalesce(found, items), mask=pc.is_null(lists))
 
 
 def lemmatize(df: DataFrame, lookup: DataFrame, tokens_col: str = "kept", out_col: str = "lemmas",
-              key: str = "feedback_id", domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS) -> DataFrame:
-    """Replace each token by its lemma (domain terms unchanged); order and length kept.
+              domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS) -> DataFrame:
+    """Replace each token by its lemma (domain terms unchanged); order and length kept, null for null.
 
-    `lookup` has one row per word (see `lemma_lookup`).  `df` must have one
-    row per `key`.
+    `lookup` has one row per word (see `lemma_lookup`).
     """
-    inline = inline_lemmas(lookup)
-    if inline is not None:
-        return df.withColumn(out_col, lemmatize_tokens(F.col(tokens_col), inline, domain_terms))
-    protected = F.array(*[F.lit(w) for w in sorted(set(domain_terms))])
-    ex = df.select(key, F.posexplode_outer(tokens_col).alias("_p", "_w"))
-    j = ex.join(sized(lookup).withColumnRenamed("word", "_w"), "_w", "left")
-    lemma = F.when(F.array_contains(protected, F.col("_w")), F.col("_w")).otherwise(F.coalesce("lemma", "_w"))
-    per = j.groupBy(key).agg(F.array_sort(F.collect_list(
-        F.when(F.col("_p").isNotNull(), F.struct(F.col("_p").alias("p"), lemma.alias("w"))))).alias("_l"))
-    per = per.select(key, F.transform("_l", lambda x: x["w"]).alias(out_col))
-    return df.join(per, key, "left")
-
-
-def preprocess(df: DataFrame, lemmas: DataFrame, text_col: str = "feedback", key: str = "feedback_id") -> DataFrame:
+    known = lookup.where(~F.col("word").isin(*domain_terms) & F.col("lemma").isNotNull()).select("word", "lemma").toPandas()
+    shared = df.sparkSession.sparkContext.broadcast((list(known["word"]), list(known["lemma"])))
+
+    @F.arrow_udf("array<string>")
+    def lemmas_of(tokens: pa.Array) -> pa.Array:
+        words, lemmas = shared.value
+        return replace_items(tokens, pa.array(words, pa.string()), pa.array(lemmas, pa.string()))
+
+    return df.withColumn(out_col, lemmas_of(tokens_col))
+
+
+def preprocess(df: DataFrame, lemmas: DataFrame, text_col: str = "feedback") -> DataFrame:
     """Full normalisation: adds clean, tokens, kept, lemmas and processed_text."""
-    t = lemmatize(tokens_pipeline(df, text_col), lemma_lookup(lemmas), key=key)
+    t = lemmatize(tokens_pipeline(df, text_col), lemma_lookup(lemmas))
     return t.withColumn("processed_text", F.array_join("lemmas", " "))
 
 

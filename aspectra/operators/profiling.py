@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +43,7 @@ def row_features(gold: DataFrame) -> DataFrame:
     k = F.size("aspects")
     return gold.select(
         "feedback_id",
-        text.word_count("feedback").alias("word_count"),
+        "word_count",
         k.cast("int").alias("aspect_count"),
         aspect_group(k).alias("aspect_group"))
 
@@ -53,20 +55,13 @@ def majority_sentiment(gold: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFra
 
 
 # ---------------------------------------------------------------- overview
-def _aspect_bits(taxonomy: Taxonomy) -> Column:
-    bits = F.transform(F.col("aspects"), lambda a: F.pow(F.lit(2.0), taxonomy.aspect_index(a)).cast("long"))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda acc, b: acc.bitwiseOR(b))
-
-
 def dataset_overview(gold: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFrame:
     """One-row profile: size, distinct aspects, word counts, multi-aspect shares."""
-    if taxonomy.n_aspects > 62:
-        raise ValueError("dataset_overview supports up to 62 aspects")
-    rows = gold.select(text.word_count("feedback").alias("wc"), F.size("aspects").alias("k"),
-                       _aspect_bits(taxonomy).alias("bits"))
+    rows = gold.select(F.col("word_count").alias("wc"), F.size("aspects").alias("k"), "aspects")
+    seen = [F.coalesce(F.bool_or(F.array_contains("aspects", name)), F.lit(False)).cast("long") for name in taxonomy.aspects]
     a = rows.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.bit_count(F.bit_or("bits")).cast("long").alias("distinct_aspects"),
+        reduce(add, seen).alias("distinct_aspects"),
         F.avg("wc").alias("words_mean"),
         F.min("wc").cast("long").alias("words_min"),
         F.max("wc").cast("long").alias("words_max"),
@@ -79,7 +74,7 @@ def dataset_overview(gold: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFrame
         F.max("k").cast("long").alias("aspects_max"),
     )
     return a.select(
-        "rows", F.coalesce("distinct_aspects", F.lit(0)).alias("distinct_aspects"),
+        "rows", "distinct_aspects",
         "words_mean", "words_min", "words_max", "words_median", "words_std",
         "rows_1", "rows_2plus", "rows_3plus",
         pct(F.col("rows_1"), F.col("rows")).alias("pct_1"),
@@ -195,7 +190,7 @@ def top_aspect_pairs(cooccurrence: DataFrame, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- lengths
 def _length_rows(gold: DataFrame) -> DataFrame:
-    return gold.select("source_channel", text.word_count("feedback").alias("wc"),
+    return gold.select("source_channel", F.col("word_count").alias("wc"),
                        aspect_group(F.size("aspects")).alias("aspect_group"))
 
 
@@ -297,7 +292,7 @@ def length_aspect_grid(gold: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFra
     return gold.groupBy(
         majority_of(F.col("sentiments"), taxonomy.default_sentiment).alias("dominant_sentiment"),
         F.size("aspects").cast("int").alias("aspect_count"),
-        text.word_count("feedback").alias("word_count")).agg(F.count(F.lit(1)).alias("rows"))
+        "word_count").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def sentiment_top_words(gold: DataFrame, k: int = 100, extra_stopwords: Iterable[str] = (),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 MIN_DF = 2
 MAX_FEATURES = 10_000
+TERM_BUCKETS = 32
 TOKEN = r"(?U)\w{2,}"
 
 
@@ -61,8 +62,12 @@ def fit_vocabulary(counts: DataFrame, n_texts: int | DataFrame, min_df: int = MI
     stats = counts.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
     stats = stats.where(F.col("df") >= min_df)
     if group:
-        w = Window.partitionBy(*group).orderBy(F.desc("total"), "term")
-        kept = stats.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_features).drop("_r")
+        # A group's best terms are among the best of its hash buckets, which many tasks rank.
+        kept = stats.withColumn("_b", F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)))
+        for keys in ((*group, "_b"), group):
+            w = Window.partitionBy(*keys).orderBy(F.desc("total"), "term")
+            kept = kept.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_features).drop("_r")
+        kept = kept.drop("_b")
     else:
         kept = stats.orderBy(F.desc("total"), "term").limit(max_features)
         kept = kept.withColumn("term_index", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))

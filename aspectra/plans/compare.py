@@ -61,13 +61,12 @@ def weak_aspects(spark: SparkSession, data_dir: str, m1: str = "m1", m2: str = "
 def _gap(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     gold = splitting.stratified_split(inputs.gold(spark, data_dir), seed=seed)
     e = ev.evaluated_rows(gold, inputs.every_prediction(spark, data_dir, final_only=True), keep=("split",))
-    dets, sents = [], []
-    for name in splitting.SPLITS:
-        part = e.where(F.col("split") == name)
-        dets.append(ev.detection_metrics(ev.detection_per_aspect(part)).withColumn("split", F.lit(name)))
-        sents.append(ev.sentiment_metrics(ev.sentiment_confusion_counts(part)).withColumn("split", F.lit(name)))
-    det = dets[0].unionByName(dets[1]).unionByName(dets[2])
-    sent = sents[0].unionByName(sents[1]).unionByName(sents[2])
+    shared_dir(spark)
+    # Both metric families read the joined rows, so these are computed once.
+    e = e.select("model", "split", "gold_aspects", "pred_aspects", "cells").checkpoint()
+    keys = ("model", "split")
+    det = ev.detection_metrics(ev.detection_per_aspect(e, keys=keys), keys=keys)
+    sent = ev.sentiment_metrics(ev.sentiment_confusion_counts(e, keys=keys), keys)
     return mc.generalization_gap(det, sent)
 
 

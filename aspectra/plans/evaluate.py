@@ -8,6 +8,7 @@ from aspectra.operators import evaluation as ev
 from aspectra.operators import weights
 from aspectra.plans import inputs
 from aspectra.plans.text import NOISE_WORDS_SQL
+from aspectra.session import shared_dir
 from aspectra.sources.labelled import GOLD_MENTIONS_SQL, GOLD_ROWS_SQL, TAXONOMY_LIST_SQL
 from aspectra.taxonomy import TELECOM, Taxonomy
 
@@ -83,7 +84,9 @@ def noise_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    ee = _with_errors(spark, data_dir)
+    # Every kind of example is picked from the same rows, so these are computed once.
+    shared_dir(spark)
+    ee = _with_errors(spark, data_dir).checkpoint()
     conf = ev.sentiment_confusion_counts(ee)
     confused = ev.most_confused_aspects(ev.sentiment_confusion(conf))
     return ev.error_examples(ee, confused)

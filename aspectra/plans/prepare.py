@@ -5,14 +5,16 @@ leakage reports beside it."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectra.operators import normalize, quality, splitting
 from aspectra.plans import inputs
 from aspectra.plans.text import lemma_entries
-from aspectra.session import shared_dir
+from aspectra.session import new_output_dir, shared_dir
+from aspectra.sources import labelled as labelled_files
 
 PREPARED_COLUMNS = ("feedback_id", "feedback", "processed_text", "aspects", "aspect_sentiments", "source_channel",
                     "split")
@@ -36,3 +38,25 @@ def prepare(spark: SparkSession, data_dir: str, out_dir: str, seed: int = 42) ->
 def labelled_data_preparation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     out_dir = os.path.join(shared_dir(spark), "aspectra-prepared", "labelled")
     return prepare(spark, data_dir, out_dir, seed)
+
+
+def _json_strings(items: Column, item: Callable[[Column], Column], brackets: str) -> Column:
+    """JSON text with one space after commas; taxonomy names need no escaping."""
+    return F.concat(F.lit(brackets[0]), F.array_join(F.transform(items, item), ", "), F.lit(brackets[1]))
+
+
+def write_labelled_csv(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Write the train, val and test rows as CSV files in a folder per split, label columns as JSON text.
+
+    Returns what the files hold, every field as text but the id.
+    """
+    path = new_output_dir(spark, "labelled-csv")
+    rows = splitting.stratified_split(inputs.gold(spark, data_dir), seed=seed)
+    labelled_files.write_labelled_csv(rows.select(
+        "split", "feedback_id", "feedback",
+        _json_strings(F.col("aspects"), lambda a: F.format_string('"%s"', a), "[]").alias("aspects"),
+        _json_strings(F.arrays_zip("aspects", "sentiments"), lambda x: F.format_string('"%s": "%s"', x["aspects"], x["sentiments"]), "{}")
+        .alias("aspect_sentiments"), "source_channel"), path, partition_by=("split",))
+    return labelled_files.read_labelled_csv(spark, path).select(
+        "split", "feedback_id", "feedback", "aspects", "aspect_sentiments",
+        F.when(F.col("source_channel") != "", F.col("source_channel")).alias("source_channel"))

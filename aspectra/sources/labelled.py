@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 from aspectra.functions import jsondecode, text
 from aspectra.taxonomy import TELECOM, Taxonomy
 
+# Cell values that spreadsheets and data frames write for a missing value.
+NULL_MARKERS = ("", "nan", "NaN", "NA", "N/A", "n/a", "NULL", "null", "None", "<NA>")
+
 LABELLED_CSV_SCHEMA = T.StructType([
     T.StructField("feedback_id", T.LongType()),
     T.StructField("feedback", T.StringType()),
@@ -79,23 +82,25 @@ def gold_mention_columns(taxonomy: Taxonomy = TELECOM) -> dict[str, Column]:
 def gold_rows(labelled: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFrame:
     """Clean labelled rows, one per feedback_id.
 
-    Columns: feedback_id, feedback, aspects array<string> (gold mentions in list
-    order), sentiments array<string> (aligned with aspects), aspect_sentiments
-    map<string,string>, source_channel.  The result is hash-partitioned by
-    feedback_id, which later per-id steps reuse without another shuffle.
+    Columns: feedback_id, feedback, word_count, aspects array<string> (gold mentions
+    in list order), sentiments array<string> (aligned with aspects),
+    aspect_sentiments map<string,string>, source_channel.  All are derived before
+    repeats are removed, so a job that reads only counts or labels never shuffles
+    the texts.  The result is hash-partitioned by feedback_id, which later per-id
+    steps reuse without another shuffle.
     """
-    once = labelled.dropDuplicates(["feedback_id"])
-    decoded = decoded_labels(once).where(feedback_is_valid(F.col("feedback")) & labels_are_valid())
+    decoded = decoded_labels(labelled).where(feedback_is_valid(F.col("feedback")) & labels_are_valid())
     cols = gold_mention_columns(taxonomy)
     return (decoded
             .withColumn("_gold_aspects", cols["aspects"])
             .withColumn("_gold_sentiments", cols["sentiments"])
             .select(
-                "feedback_id", "feedback",
+                "feedback_id", "feedback", text.word_count("feedback").alias("word_count"),
                 F.col("_gold_aspects").alias("aspects"),
                 F.col("_gold_sentiments").alias("sentiments"),
                 F.map_from_arrays("_gold_aspects", "_gold_sentiments").alias("aspect_sentiments"),
-                "source_channel"))
+                "source_channel")
+            .dropDuplicates(["feedback_id"]))
 
 
 def explode_mentions(gold: DataFrame, taxonomy: Taxonomy = TELECOM, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -131,24 +136,16 @@ def read_labelled_json(spark: SparkSession, path: str, multi_line: bool = True)
     """Read labelled records from JSON (one array document or JSON Lines).
 
     Label fields may be nested JSON or JSON text; both come back as JSON text
-    so that `gold_rows` applies one decoding rule.
+    so that one decoding rule applies.  A record without feedback_id may call it id.
     """
-    raw = spark.read.option("multiLine", multi_line).option("primitivesAsString", False).json(path)
-
-    def as_json_text(name: str) -> Column:
-        if name not in raw.columns:
-            return F.lit(None).cast("string")
-        if isinstance(raw.schema[name].dataType, T.StringType):
-            return F.col(name)
-        return F.to_json(F.col(name))
-
-    return raw.select(
-        F.col("feedback_id").cast("long") if "feedback_id" in raw.columns else F.col("id").cast("long").alias("feedback_id"),
-        F.col("feedback").cast("string"),
-        as_json_text("aspects").alias("aspects"),
-        as_json_text("aspect_sentiments").alias("aspect_sentiments"),
-        F.col("source_channel").cast("string") if "source_channel" in raw.columns else F.lit(None).cast("string").alias("source_channel"),
-    )
+    schema = T.StructType([*LABELLED_CSV_SCHEMA.fields, T.StructField("id", T.LongType())])
+    raw = spark.read.schema(schema).option("multiLine", multi_line).option("encoding", "UTF-8").json(path)
+    return raw.withColumn("feedback_id", F.coalesce("feedback_id", "id")).drop("id")
+
+
+def decoded_records(labelled: DataFrame) -> DataFrame:
+    """Every labelled row with `aspects` as a list and `aspect_sentiments` as a map; null where not strictly valid."""
+    return labelled.withColumns({"aspects": jsondecode.json_list("aspects"), "aspect_sentiments": jsondecode.json_object("aspect_sentiments")})
 
 
 def write_labelled_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

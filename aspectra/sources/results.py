@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aspectra.functions import jsondecode
+from aspectra.session import shared_dir
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("feedback_id", T.LongType()),
@@ -55,7 +56,9 @@ def write_csv(flat: DataFrame, path: str, key: str = "feedback_id", single_file:
     ordered file per range."""
     out = flat.orderBy(key)
     if single_file:
-        out = out.coalesce(1)
+        # Stored once sorted; without that, the one writing task would sort every range itself.
+        shared_dir(flat.sparkSession)
+        out = out.checkpoint().coalesce(1)
     (out.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

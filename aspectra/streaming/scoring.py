@@ -55,7 +55,7 @@ def score_batch(spark: SparkSession, target: str, uploads: DataFrame, model: Mod
         return
     clean = ingest.clean_flagged(upsert.combine_upload_rows(batch), uploads)
     keyed = clean.where("kept").select(F.struct("upload_id", "row_number").alias("_key"), "feedback")
-    processed = normalize.preprocess(keyed, lemmas, text_col="feedback", key="_key")
+    processed = normalize.preprocess(keyed, lemmas, text_col="feedback")
     pred = scoring.predict(processed.select("_key", "processed_text"), model, key="_key")
     pred = pred.select(F.col("_key.upload_id").alias("upload_id"), F.col("_key.row_number").alias("row_number"),
                        "detected_aspects", "aspect_sentiments", "confidence_scores", "overall_sentiment")

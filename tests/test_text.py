@@ -56,17 +56,13 @@ def test_lemmatize_priority_and_protected_terms(spark):
     assert out[2] == []
 
 
-def test_lemmatize_join_path_matches_inline_path(spark, monkeypatch):
+def test_lemmatize_keeps_null_and_empty_lists(spark):
     entries = spark.createDataFrame([("drops", "n", "drop"), ("went", "v", "go")], "word string, pos string, lemma string")
-    lookup = normalize.lemma_lookup(entries)
-    df = spark.createDataFrame([(1, ["went", "drops", "went"]), (2, None), (3, [])],
+    df = spark.createDataFrame([(1, ["went", "drops", "went"]), (2, None), (3, []), (4, ["went", None, "x"])],
                                "feedback_id long, kept array<string>")
-    inline = {r["feedback_id"]: r["lemmas"] for r in normalize.lemmatize(df, lookup).collect()}
-    monkeypatch.setattr(normalize, "MAX_INLINE_LEMMAS", 0)
-    monkeypatch.setattr(normalize.inline_lemmas, "__defaults__", (0,))
-    joined = {r["feedback_id"]: r["lemmas"] for r in normalize.lemmatize(df, lookup).collect()}
-    assert inline[1] == joined[1] == ["go", "drop", "go"]
-    assert inline[3] == [] and joined[3] in ([], None)
+    for lookup, first in ((entries, ["go", "drop", "go"]), (entries.limit(0), ["went", "drops", "went"])):
+        out = {r["feedback_id"]: r["lemmas"] for r in normalize.lemmatize(df, normalize.lemma_lookup(lookup)).collect()}
+        assert out[1] == first and out[2] is None and out[3] == [] and out[4][1:] == [None, "x"]
 
 
 def test_detect_noise_whole_words(spark):
