@@ -25,6 +25,11 @@ from aspectra.taxonomy import TELECOM, Taxonomy
 
 
 # ---------------------------------------------------------------- row features
+def _words(gold: DataFrame) -> Column:
+    """Words per text: counted with the gold rows, or here for frames that come without the count."""
+    return F.col("word_count") if "word_count" in gold.columns else text.word_count("feedback")
+
+
 def aspect_group(k: Column) -> Column:
     return (F.when(k == 0, "0 aspects").when(k == 1, "1 aspect")
             .when(k == 2, "2 aspects").otherwise("3+ aspects"))
@@ -43,7 +48,7 @@ def row_features(gold: DataFrame) -> DataFrame:
     k = F.size("aspects")
     return gold.select(
         "feedback_id",
-        "word_count",
+        _words(gold).alias("word_count"),
         k.cast("int").alias("aspect_count"),
         aspect_group(k).alias("aspect_group"))
 
@@ -57,7 +62,7 @@ def majority_sentiment(gold: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFra
 # ---------------------------------------------------------------- overview
 def dataset_overview(gold: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFrame:
     """One-row profile: size, distinct aspects, word counts, multi-aspect shares."""
-    rows = gold.select(F.col("word_count").alias("wc"), F.size("aspects").alias("k"), "aspects")
+    rows = gold.select(_words(gold).alias("wc"), F.size("aspects").alias("k"), "aspects")
     seen = [F.coalesce(F.bool_or(F.array_contains("aspects", name)), F.lit(False)).cast("long") for name in taxonomy.aspects]
     a = rows.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -190,7 +195,7 @@ def top_aspect_pairs(cooccurrence: DataFrame, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- lengths
 def _length_rows(gold: DataFrame) -> DataFrame:
-    return gold.select("source_channel", F.col("word_count").alias("wc"),
+    return gold.select("source_channel", _words(gold).alias("wc"),
                        aspect_group(F.size("aspects")).alias("aspect_group"))
 
 
@@ -292,7 +297,7 @@ def length_aspect_grid(gold: DataFrame, taxonomy: Taxonomy = TELECOM) -> DataFra
     return gold.groupBy(
         majority_of(F.col("sentiments"), taxonomy.default_sentiment).alias("dominant_sentiment"),
         F.size("aspects").cast("int").alias("aspect_count"),
-        "word_count").agg(F.count(F.lit(1)).alias("rows"))
+        _words(gold).alias("word_count")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def sentiment_top_words(gold: DataFrame, k: int = 100, extra_stopwords: Iterable[str] = (),
