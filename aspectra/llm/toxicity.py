@@ -25,10 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aspectra.llm.ngrams import shingle_sets
 from aspectra.llm.sampling import balanced_sample, id_fold
 from aspectra.llm.textbytes import byte_blocks, mix, word_hashes, word_starts
 
 REJECTED = 0.7
+COPY_SIMILARITY = 0.5
 
 # Letters that a character may stand for in disguised words.
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -200,28 +202,44 @@ class ToxicityModel:
     base: float  # chance for a document without any
 
 
-def _without_copies(texts: pa.Array, labels: np.ndarray, bands: int = 10, rows: int = 3) -> np.ndarray:
-    """Mark one text of each group of near copies with one label, found by MinHash bands over their words.
+def _copy_groups(texts: pa.Array, labels: np.ndarray, bands: int = 20, rows: int = 2) -> np.ndarray:
+    """For each text the first one of its group: texts of one label that share half of their wording.
 
-    Copies of one toxic text would otherwise make all its words look toxic.
+    Copies of one toxic text would otherwise make all its words look toxic, so
+    each word counts once in a group; no text is left out.  Texts are linked if
+    their sets of five-word runs have a Jaccard similarity of at least 0.5.
+    MinHash bands over the runs only tell which texts to compare, and in a band
+    one text stands for its group.
     """
     seeds = mix(np.arange(bands * rows, dtype=np.uint64) + np.uint64(99))
-    seen: set[tuple[int, int, bytes]] = set()
-    fresh = np.ones(len(texts), bool)
-    for part, data, bounds in byte_blocks(texts):
-        is_word = _WORD[data]
-        starts = word_starts(is_word, bounds)
-        hashes = word_hashes(data, is_word, starts)
-        ends = np.searchsorted(starts, bounds)
-        for i, (begin, end) in enumerate(zip(ends, ends[1:]), part.start):
-            if begin == end:
-                continue
-            words = np.unique(hashes[begin:end])
-            least = np.array([mix(words ^ seed).min() for seed in seeds]).reshape(bands, rows)
-            keys = {(int(labels[i]), band, values.tobytes()) for band, values in enumerate(least)}
-            fresh[i] = seen.isdisjoint(keys)
-            seen |= keys
-    return fresh
+    seen: dict[tuple[int, int, bytes], list[int]] = {}
+    above = list(range(len(texts)))
+
+    def first_of(i: int) -> int:
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
+    def is_copy(runs: np.ndarray, other: int) -> bool:
+        # Runs are made again from the text, as keeping those of all texts takes more memory than the texts.
+        others = next(shingle_sets(texts.slice(other, 1), 5))
+        both = len(np.intersect1d(runs, others, assume_unique=True))
+        return both >= COPY_SIMILARITY * (len(runs) + len(others) - both)
+
+    for i, runs in enumerate(shingle_sets(texts, 5)):
+        if not len(runs):
+            continue
+        least = np.array([mix(runs ^ seed).min() for seed in seeds]).reshape(bands, rows)
+        keys = [(int(labels[i]), band, values.tobytes()) for band, values in enumerate(least)]
+        for other in sorted({x for key in keys for x in seen.get(key, ())}):
+            mine, its = first_of(i), first_of(other)
+            if mine != its and is_copy(runs, other):
+                above[max(mine, its)] = min(mine, its)
+        for key in keys:
+            there = seen.setdefault(key, [])
+            if all(first_of(x) != first_of(i) for x in there):
+                there.append(i)
+    return np.array([first_of(i) for i in range(len(texts))], np.int64)
 
 
 def _text_features(texts: pa.Array, chosen: np.ndarray, whole: bool, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -244,17 +262,24 @@ def _text_features(texts: pa.Array, chosen: np.ndarray, whole: bool, known: np.n
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def _toxic_features(texts: pa.Array, labels: np.ndarray, chosen: np.ndarray, whole: bool, false_discoveries: float) -> tuple[np.ndarray, ...]:
+def _toxic_features(texts: pa.Array, labels: np.ndarray, groups: np.ndarray, chosen: np.ndarray, whole: bool, false_discoveries: float) -> tuple[np.ndarray, ...]:
     """Features found in toxic texts more often than chance allows: hash, precision, and a text and place that has it.
 
-    Also returns which texts have one.  Only features of toxic texts are held in memory.
+    A feature counts once in each group of copies, and a group as one text.  Also returns which texts have one.  Only features of toxic texts are held in memory.
     """
     inside = _text_features(texts, chosen & (labels == 1), whole)
     outside = _text_features(texts, chosen & (labels == 0), whole, np.unique(inside[0]))
-    entries, first, toxic = np.unique(inside[0], return_index=True, return_counts=True)
-    among = toxic + np.bincount(np.searchsorted(entries, outside[0]), minlength=len(entries)).astype(np.int64)
-    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    chance = max(labels[chosen].mean(), lengths[chosen & (labels == 1)].sum() / max(1, lengths[chosen].sum())) if chosen.any() else 0.5
+    entries, first = np.unique(inside[0], return_index=True)
+
+    def count(found: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        once = np.unique(np.searchsorted(entries, found) * len(texts) + groups[owners])
+        return np.bincount(once // max(1, len(texts)), minlength=len(entries)).astype(np.int64)
+
+    toxic = count(*inside[:2])
+    among = toxic + count(*outside[:2])
+    weight = chosen / np.maximum(1, np.bincount(groups[chosen], minlength=len(texts)))[groups]
+    lengths = weight * pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    chance = max(weight[labels == 1].sum() / weight.sum(), lengths[labels == 1].sum() / max(1, lengths.sum())) if chosen.any() else 0.5
     chance = np.clip(chance, 1e-6, 1 - 1e-6)
     share = np.clip(toxic / among, 1e-9, 1 - 1e-9)
     # Chernoff's bound on the chance to see so many toxic texts among those with the feature.
@@ -276,10 +301,9 @@ def fit_toxicity_model(texts: list[str], labels: list[int], pairs: np.ndarray, f
     """Learn the lexicon; word beginnings only have to explain what whole words leave open."""
     labels = np.asarray(labels)
     lowered = pc.utf8_lower(pa.array(texts, pa.large_string()))
-    fresh = _without_copies(lowered, labels)
-    lowered, labels = lowered.filter(pa.array(fresh)), labels[fresh]
-    words, word_precision, owners, starts, explained = _toxic_features(lowered, labels, np.ones(len(labels), bool), True, false_discoveries)
-    stems, stem_precision, _, _, more = _toxic_features(lowered, labels, ~explained, False, false_discoveries)
+    groups = _copy_groups(lowered, labels)
+    words, word_precision, owners, starts, explained = _toxic_features(lowered, labels, groups, np.ones(len(labels), bool), True, false_discoveries)
+    stems, stem_precision, _, _, more = _toxic_features(lowered, labels, groups, ~explained, False, false_discoveries)
     explained |= more
     base = float((labels[~explained].sum() + 0.1) / ((~explained).sum() + 1))
     spelled = [re.match(rb"[a-z\x80-\xff]*", lowered[int(owner)].as_py().encode()[start:])[0].decode("utf-8", "ignore")

@@ -83,3 +83,15 @@ def test_toxicity_sees_through_disguise():
     model = toxicity.fit_toxicity_model(texts, [int(i % 5 == 0) for i in range(200)], pairs)
     cases = ["an idiot", "an 1d10t!", "an i d i o t", "an idiooooot", "IDIOT", "a calm river", "", None]
     assert (toxicity.score_texts(model, pa.array(cases)) >= toxicity.REJECTED).tolist() == [True] * 5 + [False] * 3
+
+
+def test_only_copies_count_once_in_toxicity_training():
+    rng = np.random.default_rng(4)
+    words = [f"word{i}" for i in range(80)]
+    shuffled = [" ".join(rng.permutation(words)) for _ in range(20)]
+    copies = [x.replace("word7 ", "other ") for x in shuffled]
+    groups = toxicity._copy_groups(pa.array(shuffled + copies + shuffled[:1] + ["", ""]), np.array([1] * 40 + [0] * 3))
+    assert groups.tolist() == [*range(20), *range(20), 40, 41, 42]
+    # Texts of the same words in another order are no copies: the word that only toxic ones hold is learned.
+    model = toxicity.fit_toxicity_model([x + " idiot" for x in shuffled] + [" ".join(rng.permutation(words)) for _ in range(60)], [1] * 20 + [0] * 60, np.zeros((27, 27)))
+    assert (toxicity.score_texts(model, pa.array(["an idiot", shuffled[0]])) >= toxicity.REJECTED).tolist() == [True, False]
