@@ -106,7 +106,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     """Passages of benchmark items in documents: doc_id, item_id, first_word, n_words, similarity.
 
     One row for each document and item whose similarity reaches 0.8 in some
-    window, with its best window (the first one of equals).  Texts that are null
+    window, with its best window (the first one of equals).  `n_words` is the size of
+    the item, also where the whole text is shorter.  Texts that are null
     or shorter than five words match nothing.  Items that repeat an id count as
     one item with several texts.  Documents without an id are left out, as there
     is nothing to name them by.  Other input columns are ignored.
@@ -126,9 +127,13 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     runs = (words.select("doc_id", "words", F.when(F.size("words") >= SHINGLE_WORDS, found).alias("anchors"))
             .select("doc_id", "words", F.array_distinct(F.flatten(F.transform("anchors", around))).alias("starts"))
             .select("doc_id", "words", F.explode_outer("starts").alias("at")).where("at is not null").withColumn("hash", _run_hash(F.col("words"), F.col("at"))))
-    first = F.col("at") - F.col("place")
-    windows = (runs.join(near(places), "hash").where((first >= 0) & (first + F.col("n_words") <= F.size("words")))
-               .select("doc_id", (first - (F.get("words", F.lit(0)) == "").cast("int")).alias("first_word"), "n_words", F.slice("words", first + 1, F.col("n_words")).alias("window")).distinct())
+    # Only the first and the last piece of a split can be empty.
+    lead = (F.get("words", F.lit(0)) == "").cast("int")
+    size = F.size("words") - lead - (F.element_at("words", -1) == "").cast("int")
+    # A passage cut at an edge of its text is compared in the nearest window that fits, and a text shorter than the item as a whole.
+    first = F.greatest(F.least(F.col("at") - lead - F.col("place"), size - F.col("n_words")), F.lit(0))
+    windows = (runs.join(near(places), "hash")
+               .select("doc_id", first.alias("first_word"), "n_words", F.slice("words", first + lead + 1, F.least(F.col("n_words"), size)).alias("window")).distinct())
     # Stored, so that votes, fingerprints and similarities are computed once and not again wherever they are used.
     windows = stored(windows.withColumn("votes", _votes(F.col("window"))), "windows")
     marked = stored(windows.withColumn("print", _fingerprint("votes")).drop("votes"), "prints")

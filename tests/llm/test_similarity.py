@@ -91,3 +91,13 @@ def test_benchmark_passages_are_found(spark):
     assert found.where(F.col("doc_id") < 2).agg(F.min("similarity")).first()[0] == 1.0
     assert decontamination.find_benchmark_passages(documents.limit(0), benchmark).count() == 0
     assert decontamination.find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_passages_cut_at_the_edges_of_a_text(spark):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(n)]
+    item = words(38)
+    texts = [item[2:] + words(9), words(9) + item[:-2], item[1:-1], ["("] + item[2:] + words(9) + [")"], item[:20]]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(documents, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {(r["doc_id"], r["first_word"], r["n_words"]) for r in found.collect()} == {(0, 0, 38), (1, 7, 38), (2, 0, 38), (3, 0, 38)}
