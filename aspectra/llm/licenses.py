@@ -1,8 +1,8 @@
 """License detection by ordered signature rules.
 
-Texts are reduced to lower-case words.  A few anchor words tell whether a text
-can mention a license at all; in those that do, each rule's keyword decides
-whether its regular expression runs.  Where detections overlap, one that lies
+Texts are reduced to lower-case words.  Every match of a rule holds one of the
+rule's keywords, so its regular expression runs only on texts that have one, and
+texts without any keyword are not even reduced.  Where detections overlap, one that lies
 inside another of higher priority is dropped, so `gnu lesser general public
 license` is not reported as the general one.
 
@@ -19,71 +19,69 @@ from aspectra.llm.urls import LOWER, UPPER
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Words of which every rule needs one.
-ANCHORS = ["licen", "copyright", "copyleft", "reserved", "public domain", "spdx"]
-
-# Label, keyword, and how the license is named in running text (words only, punctuation is gone).
+# Label, keywords, and how the license is named in running text (words only, punctuation is gone).
+# Each spelling holds one of the keywords, which are parted by | and start where a word does.
 NAMES = [
-    ("mit", "mit", r"mit|expat|x11"),
+    ("mit", "mit|expat|x11", r"mit|expat|x11"),
     ("apache-2.0", "apache", r"apache(?: software)?(?: license)? (?:version |v)?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)? (?:version |v)?1 1"),
-    ("gpl-2.0", "2", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3.0", "3", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?"),
-    ("lgpl-2.1", "2 1", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2 1"),
-    ("lgpl-3.0", "3", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?"),
-    ("agpl-3.0", "3", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?"),
-    ("gfdl", "documentation", r"gnu free documentation"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    ("gpl-2.0", "gpl|general public license", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?"),
+    ("gpl-3.0", "gpl|general public license", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl|lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2 1"),
+    ("lgpl-3.0", "lgpl|lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?"),
+    ("agpl-3.0", "agpl|affero general public license", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?"),
+    ("gfdl", "gnu free documentation", r"gnu free documentation"),
+    ("bsd-2-clause", "bsd|freebsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("isc", "isc", r"isc"),
-    ("mpl-1.1", "1 1", r"(?:mpl|mozilla public license)(?: version| v)? ?1 1"),
-    ("mpl-2.0", "2", r"(?:mpl|mozilla public license)(?: version| v)? ?2(?: 0)?"),
-    ("epl-1.0", "1", r"(?:epl|eclipse public license)(?: version| v)? ?1(?: 0)?"),
-    ("epl-2.0", "2", r"(?:epl|eclipse public license)(?: version| v)? ?2(?: 0)?"),
-    ("eupl-1.2", "1 2", r"(?:eupl|european union public licen[cs]e)(?: version| v)? ?1 2"),
-    ("cddl-1.0", "1", r"(?:cddl|common development and distribution license)(?: version| v)? ?1(?: 0)?"),
-    ("cpl-1.0", "common", r"common public license(?: version| v)? ?1(?: 0)?"),
+    ("mpl-1.1", "mpl|mozilla public license", r"(?:mpl|mozilla public license)(?: version| v)? ?1 1"),
+    ("mpl-2.0", "mpl|mozilla public license", r"(?:mpl|mozilla public license)(?: version| v)? ?2(?: 0)?"),
+    ("epl-1.0", "epl|eclipse public license", r"(?:epl|eclipse public license)(?: version| v)? ?1(?: 0)?"),
+    ("epl-2.0", "epl|eclipse public license", r"(?:epl|eclipse public license)(?: version| v)? ?2(?: 0)?"),
+    ("eupl-1.2", "eupl|european union public", r"(?:eupl|european union public licen[cs]e)(?: version| v)? ?1 2"),
+    ("cddl-1.0", "cddl|common development and distribution", r"(?:cddl|common development and distribution license)(?: version| v)? ?1(?: 0)?"),
+    ("cpl-1.0", "common public license", r"common public license(?: version| v)? ?1(?: 0)?"),
     ("artistic-2.0", "artistic", r"artistic(?: license)? ?2(?: 0)?"),
     ("artistic-1.0", "artistic", r"artistic(?: license)? ?1(?: 0)?"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("libpng", "libpng", r"libpng"),
-    ("boost-1.0", "boost", r"boost software(?: license)?(?: version| v)?(?: 1 0)?"),
+    ("boost-1.0", "boost software", r"boost software(?: license)?(?: version| v)?(?: 1 0)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("cc0-1.0", "0", r"(?:cc0|cc zero|creative commons zero)(?: 1 0)?"),
-    ("ofl-1.1", "font", r"sil open font license(?: version)?(?: 1 1)?"),
+    ("cc0-1.0", "cc0|cc zero|creative commons zero", r"(?:cc0|cc zero|creative commons zero)(?: 1 0)?"),
+    ("ofl-1.1", "sil open font license", r"sil open font license(?: version)?(?: 1 1)?"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("python-2.0", "python", r"(?:psf|python software foundation)(?: license)?(?: version)?(?: 2(?: 0)?)?"),
+    ("python-2.0", "psf|python software foundation", r"(?:psf|python software foundation)(?: license)?(?: version)?(?: 2(?: 0)?)?"),
     ("php-3.01", "php", r"php(?: license)?(?: version)? 3 01"),
     ("ruby", "ruby", r"ruby"),
     ("openssl", "openssl", r"openssl"),
-    ("ncsa", "ncsa", r"(?:ncsa|university of illinois ncsa open source)"),
-    ("odbl-1.0", "open", r"(?:odbl|open database license)(?: version| v)?(?: 1 0)?"),
-    ("odc-by-1.0", "open", r"open data commons attribution"),
+    ("ncsa", "ncsa|university of illinois", r"(?:ncsa|university of illinois ncsa open source)"),
+    ("odbl-1.0", "odbl|open database license", r"(?:odbl|open database license)(?: version| v)?(?: 1 0)?"),
+    ("odc-by-1.0", "open data commons", r"open data commons attribution"),
     ("pddl-1.0", "public domain", r"public domain dedication and license"),
-    ("bsl-1.1", "business", r"business source license(?: version)?(?: 1 1)?"),
-    ("sspl-1.0", "server", r"server side public license(?: version| v)?(?: 1)?"),
-    ("elastic-2.0", "elastic", r"elastic license(?: version)?(?: 2 0)?"),
-    ("openrail", "rail", r"(?:bigscience |creativeml )?open ?rail(?: m)?"),
+    ("bsl-1.1", "business source license", r"business source license(?: version)?(?: 1 1)?"),
+    ("sspl-1.0", "server side public license", r"server side public license(?: version| v)?(?: 1)?"),
+    ("elastic-2.0", "elastic license", r"elastic license(?: version)?(?: 2 0)?"),
+    ("openrail", "openrail|open rail", r"(?:bigscience |creativeml )?open ?rail(?: m)?"),
 ]
 # Creative Commons licenses are named by their parts, in four versions and two spellings.
 PARTS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
 for parts in (["by"], ["by", "sa"], ["by", "nd"], ["by", "nc"], ["by", "nc", "sa"], ["by", "nc", "nd"]):
     for version in ("2.0", "2.5", "3.0", "4.0"):
         number = version.replace(".", " ")
-        NAMES.append((f"cc-{'-'.join(parts)}-{version}", number,
+        NAMES.append((f"cc-{'-'.join(parts)}-{version}", "cc by|creative commons attribution",
                       rf"(?:cc {' '.join(parts)}|creative commons {' '.join(PARTS[p] for p in parts)})(?: license)?(?: version| v)? {number}"))
 
-# Whole notices that name no license; priority, label, keyword, expression, confidence.
+# Whole notices that name no license; priority, label, keywords, expression, confidence.
 NOTICES = [
-    (1, "proprietary", "reserved", r"all rights reserved", 0.6),
-    (2, "proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)(?: copyright)?", 0.8),
+    (1, "proprietary", "all rights reserved", r"all rights reserved", 0.6),
+    (2, "proprietary", "proprietary and confidential|confidential and proprietary", r"(?:proprietary and confidential|confidential and proprietary)(?: copyright)?", 0.8),
     (2, "public-domain", "public domain", r"(?:released|placed|dedicated|is) (?:in|into|to) the public domain", 0.9),
-    (3, "mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
-    (3, "isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose", 1.0),
-    (3, "bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification", 1.0),
-    (3, "zlib", "as is", r"this software is provided as is without any express or implied warranty in no event", 0.9),
+    (3, "mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
+    (3, "isc", "permission to use copy", r"permission to use copy modify and or distribute this software for any purpose", 1.0),
+    (3, "bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification", 1.0),
+    (3, "zlib", "this software is provided", r"this software is provided as is without any express or implied warranty in no event", 0.9),
     (3, "unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 1.0),
 ]
 
@@ -97,11 +95,19 @@ USES = [
 
 
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
-    """All rules in order: priority, label, keyword, regular expression over lower-case words, confidence."""
-    named = [(priority, label, keyword, around.format(name=name), sure) for label, keyword, name in NAMES for priority, around, sure in USES]
+    """All rules in order: priority, label, keywords, regular expression over lower-case words, confidence."""
+    named = [(priority, label, keywords, around.format(name=name), sure) for label, keywords, name in NAMES for priority, around, sure in USES]
     # A name that says `license` itself needs no more around it.
-    named += [(3, label, keyword, name, 0.8) for label, keyword, name in NAMES if "licen" in name]
-    return [(p, label, keyword, f"(?<![^ ])(?:{expression})(?![^ ])", sure) for p, label, keyword, expression, sure in named + NOTICES]
+    named += [(3, label, keywords, name, 0.8) for label, keywords, name in NAMES if "licen" in name]
+    return [(p, label, keywords, f"(?<![^ ])(?:{expression})(?![^ ])", sure) for p, label, keywords, expression, sure in named + NOTICES]
+
+
+def _may_mention() -> str:
+    """A regular expression that finds any rule's keyword in an unchanged text."""
+    every = {k for _, _, keywords, _, _ in signature_rules() for k in keywords.split("|")}
+    # The base phrases end in `license`.
+    shortest = sorted(k for k in every | {"license"} if not any(k != other and k.startswith(other) for other in every))
+    return f"(?i)(?<![^{SEPARATORS[1:-2]}])(?:{'|'.join(k.replace(' ', SEPARATORS) for k in shortest)})"
 
 
 def _spans(text: Column, rule: Column) -> Column:
@@ -115,12 +121,15 @@ def _spans(text: Column, rule: Column) -> Column:
 
 
 def _detections(text: Column) -> Column:
-    """Detections of all rules whose keyword occurs, without those inside one of higher rank."""
-    rules = F.array(*[F.struct(F.lit(p).alias("priority"), F.lit(-i).alias("place"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
-                               F.lit(expression).alias("regex"), F.lit(sure).alias("sure"))
-                      for i, (p, label, keyword, expression, sure) in enumerate(signature_rules())])
-    found = F.flatten(F.transform(F.filter(rules, lambda r: F.contains(text, r["keyword"])), lambda r: _spans(text, r)))
-    return F.when(F.greatest(*[F.contains(text, F.lit(a)) for a in ANCHORS]), found)
+    """Detections of all rules of which a keyword occurs, without those inside one of higher rank."""
+    groups: dict[str, list[Column]] = {}
+    for i, (p, label, keywords, expression, sure) in enumerate(signature_rules()):
+        groups.setdefault(keywords, []).append(F.struct(F.lit(p).alias("priority"), F.lit(-i).alias("place"), F.lit(label).alias("label"),
+                                                        F.lit(expression).alias("regex"), F.lit(sure).alias("sure")))
+    rules = F.array(*[F.struct(F.array(*[F.lit(f" {k}") for k in keywords.split("|")]).alias("keywords"), F.array(*same).alias("rules"))
+                      for keywords, same in groups.items()])
+    possible = F.filter(rules, lambda g: F.exists(g["keywords"], lambda k: F.startswith(text, F.substring(k, 2, 99)) | F.contains(text, k)))
+    return F.flatten(F.transform(F.flatten(F.transform(possible, lambda g: g["rules"])), lambda r: _spans(text, r)))
 
 
 def _undominated(found: Column) -> Column:
@@ -151,7 +160,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     # Only the first and the last piece of a split can be empty.
     pieces = F.split(F.coalesce("text", F.lit("")), SEPARATORS)
     empty = (F.get("pieces", F.lit(0)) == "").cast("int") + ((F.size("pieces") > 1) & (F.element_at("pieces", -1) == "")).cast("int")
-    mentions = F.greatest(*[F.contains(F.lower(F.coalesce("text", F.lit(""))), F.lit(a.split()[0])) for a in ANCHORS])
+    mentions = F.coalesce("text", F.lit("")).rlike(_may_mention())
     none = "array<struct<start: bigint, label: string>>"
     return (documents.select("doc_id", pieces.alias("pieces"), mentions.alias("mentions"))
             .select("doc_id", (F.size("pieces") - empty).cast("long").alias("n_words"),

@@ -50,6 +50,38 @@ def test_license_labels(spark):
         (8, 0, None, None, "", "cc-by-nc-4.0"), (2, 0, None, None, "", ""), (0, 0, None, None, "", ""), (0, 0, None, None, "", ""), (2, 0, None, None, "", "")]
 
 
+def spellings(expression):
+    """Everything that an expression of groups, alternatives, character sets and optional parts matches."""
+    def alternatives(at):
+        found, now = set(), {""}
+        while at < len(expression) and expression[at] != ")":
+            if expression[at] == "|":
+                found, now, at = found | now, {""}, at + 1
+                continue
+            if expression[at] == "(":
+                part, at = alternatives(at + 3)
+            elif expression[at] == "[":
+                end = expression.index("]", at)
+                part, at = set(expression[at + 1:end]), end
+            else:
+                part = {expression[at]}
+            at += 1
+            if expression[at:at + 1] == "?":
+                part, at = part | {""}, at + 1
+            now = {a + b for a in now for b in part}
+        return found | now, at
+
+    return sorted(alternatives(0)[0])
+
+
+def test_each_spelling_of_a_license_is_found(spark):
+    rows = [(label, f"{use} {name}.") for label, _, names in licenses.NAMES for name in spellings(names) for use in ("Released under the", "SPDX-License-Identifier:")]
+    rows += [(label, f"({text})") for _, label, _, notice, _ in licenses.NOTICES for text in spellings(notice)]
+    found = licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")).collect()
+    labels = {r["doc_id"]: r["labels"].split(",") for r in found}
+    assert [row for i, row in enumerate(rows) if row[0] not in labels[i]] == []
+
+
 def test_packing_round_trip(spark):
     texts = ["hello world " * n for n in (0, 1, 3, 5, 9, 40, 41, 200)] * 6 + [None, "<|endoftext|> é 日本", "a" * 3000]
     rows = [(i % 40, t, "x") for i, t in enumerate(texts)]
