@@ -143,6 +143,19 @@ def read_labelled_json(spark: SparkSession, path: str, multi_line: bool = True)
     return raw.withColumn("feedback_id", F.coalesce("feedback_id", "id")).drop("id")
 
 
+def read_labelled_array(spark: SparkSession, path: str) -> DataFrame:
+    """Read a JSON array that has each record on a line of its own.
+
+    The result is that of `read_labelled_json`, but a large file is split among
+    tasks, while an array in any other layout has to be parsed by one.
+    """
+    schema = T.StructType([*LABELLED_CSV_SCHEMA.fields, T.StructField("id", T.LongType())])
+    # What stands before and after a record are the array's brackets and commas.
+    record = F.regexp_extract("value", r"(?s)\{.*\}", 0)
+    raw = spark.read.text(path, lineSep="\n").select(record.alias("record")).where("record <> ''").select(F.from_json("record", schema).alias("r")).select("r.*")
+    return raw.withColumn("feedback_id", F.coalesce("feedback_id", "id")).drop("id")
+
+
 def decoded_records(labelled: DataFrame) -> DataFrame:
     """Every labelled row with `aspects` as a list and `aspect_sentiments` as a map; null where not strictly valid."""
     return labelled.withColumns({"aspects": jsondecode.json_list("aspects"), "aspect_sentiments": jsondecode.json_object("aspect_sentiments")})

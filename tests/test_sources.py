@@ -70,3 +70,19 @@ def test_json_array_and_lines(spark, scratch):
 def test_mention_table_positions(spark):
     m = labelled.explode_mentions(labelled.gold_rows(frame(spark))).where(F.col("feedback_id") == 1).collect()
     assert [(r["pos"], r["aspect"], r["aspect_idx"]) for r in m] == [(0, "network_coverage", 0), (1, "call_quality", 2)]
+
+
+def test_array_with_a_record_on_each_line_is_split_among_tasks(spark, scratch):
+    from aspectra.sources import labelled
+
+    lines = [f'{{"id": {i}, "feedback": "a }} b, [{i}]", "aspects": ["billing"]}}' for i in range(2000)]
+    path = f"{scratch}/array.json"
+    with open(path, "w") as file:
+        file.write("[" + "\n,".join(lines) + "\n]\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        found = labelled.read_labelled_array(spark, path)
+        assert found.rdd.getNumPartitions() > 1
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, labelled.read_labelled_json(spark, path).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
