@@ -29,6 +29,8 @@ from aspectra.llm.textbytes import ASCII_LOWER, byte_blocks, mix, word_hashes, w
 BITMAP_BITS = 1 << 25
 FILTER_ENTRIES = 1 << 20  # counted in a task before its filters are written
 SHARD_ENTRIES = 1 << 21
+BLOCK_BYTES = 1 << 22
+RANK_BUCKETS = 32
 UNKNOWN = "und"
 
 BREAK = np.zeros(256, dtype=bool)
@@ -43,7 +45,7 @@ def words_of(batch: pa.RecordBatch, seed: int) -> Iterator[tuple[np.ndarray, np.
     Words of the same piece of text have the same number in `piece`.
     """
     languages = batch.column(0).to_numpy(zero_copy_only=False)
-    for rows, data, bounds in byte_blocks(batch.column(1)):
+    for rows, data, bounds in byte_blocks(batch.column(1), BLOCK_BYTES):
         data = ASCII_LOWER[data]
         is_word = WORD[data]
         starts = word_starts(is_word, bounds)
@@ -248,9 +250,12 @@ def rank_phrases(documents: DataFrame, most_words: int = 3, least: int = 10, fir
         level = stored(count_sequences(texts, size, seed, sequence_bitmap(level), shard_bits, least), "sequences")
         grams = grams.unionByName(level)
     scored = stored(score_phrases(grams), "scored")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    # Words are looked up only for phrases that can be among the first, ties included.
-    listed = scored.withColumn("place", F.rank().over(best)).where(F.col("place") <= first).drop("place")
+    # Words are looked up only for phrases that can be among the first, ties
+    # included.  These are among the first of their bucket, which many tasks rank.
+    listed = scored.withColumn("bucket", F.pmod(F.xxhash64("ids"), F.lit(RANK_BUCKETS)))
+    for group in (["lang", "bucket"], ["lang"]):
+        best = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"))
+        listed = listed.withColumn("place", F.rank().over(best)).where(F.col("place") <= first).drop("place")
     spelled = (listed.select("*", F.posexplode("ids").alias("at", "id")).join(frequent.select("lang", "id", "word"), ["lang", "id"])
                .groupBy("lang", "ids", "a", "l", "r", "score").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
                .withColumn("phrase", F.array_join("words.word", " ")))

@@ -78,7 +78,8 @@ def ordinary_chance(text: Column) -> Column:
         deviation = 2 * size / n * F.sqrt(n * (n - 1) / 2 * repeats * (1 - repeats) + n * (n - 1) * (n - 2) * spread)
         uneven = upper_tail((expected - chi) / deviation)
 
-        kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
+        # A capital at the start of a word is no run of its own.
+        kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "[A-Z]?[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
         changes = F.length(kinds) - 1
         long_runs = upper_tail((changes - (n - 1) * KIND_CHANGES) / F.sqrt((n - 1) * KIND_CHANGES * (1 - KIND_CHANGES)))
 
