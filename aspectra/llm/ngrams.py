@@ -7,11 +7,11 @@ so they agree in at least one whole part.  Documents that agree in a part form
 a tile, and no similar pair is missed.
 
 Texts with equal sets are first reduced to one representative.  Every
-representative is then verified against the member of its tiles that it shares
-most parts with, which already joins most copies.  Only tiles that still hold
-several groups compare all their pairs: fixed-size bitmaps of hashed n-grams
-bound the overlap from above by counting bits, and what passes is verified by
-intersecting the sorted sets.  Groups come from connected components.
+representative is then compared with the leader that it shares most tiles with,
+which already joins most copies.  Only tiles that still hold several groups
+compare all their pairs.  Each comparison starts with sizes and fixed-size bitmaps
+of hashed n-grams: counting bits bounds the overlap from above.  What passes is
+verified by intersecting the sorted sets.  Groups come from connected components.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectra.llm.components import connected_components, stored
@@ -30,6 +30,8 @@ from aspectra.llm.tiles import cell_pairs, in_cells, whole_cells
 
 BITMAP_BITS = 2048
 BAND_RATIO = 1.6
+BITMAP_KEYS = 1 << 25
+CELL_BYTES = 8_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -126,59 +128,121 @@ def sign_documents(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _exact_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Sorted n-gram sets of the representatives named in `wanted` (node, high): node, grams."""
+    """Sorted n-gram sets of the representatives in `wanted` (row, doc_id, high): row, grams."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column(1), words))
             high = [int(mix(x + np.uint64(1)).sum().view(np.int64)) for x in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(high, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
-                                             ["node", "high", "grams"])
+                                             ["doc_id", "high", "grams"])
 
-    texts = documents.select(F.col("doc_id").alias("node"), "text").join(wanted.select("node").distinct(), "node", "left_semi")
-    found = texts.mapInArrow(sets, "node long, high long, grams binary")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
     # An id may come with several texts; only the representative's own set counts, once.
-    return found.join(wanted.distinct(), ["node", "high"], "left_semi").dropDuplicates(["node", "high"])
+    found = texts.mapInArrow(sets, "doc_id long, high long, grams binary")
+    return found.join(wanted, ["doc_id", "high"]).dropDuplicates(["row"]).select("row", "grams")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, a_high, b, b_high) whose sets reach the threshold."""
+def _within_bound(size: np.ndarray, bitmap: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets may reach the threshold, by their sizes and by the bits that only one bitmap has."""
+    near = np.flatnonzero(100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right]))
+    # Each bit that differs is an n-gram that only one set holds.
+    apart = np.bitwise_count(bitmap[left[near]] ^ bitmap[right[near]]).sum(axis=1, dtype=np.int64)
+    return near[(100 + percent) * apart <= (100 - percent) * (size[left[near]] + size[right[near]])]
+
+
+def _as_words(bitmaps: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(bitmaps.to_pylist()), np.uint64).reshape(len(bitmaps), -1)
+
+
+def _reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    at = np.searchsorted(x, y)
+    both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _similar_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose sets reach the threshold; exact sets are made only for what their sketches allow."""
     @F.arrow_udf("boolean")
-    def reaches(left: pa.Array, right: pa.Array) -> pa.Array:
-        result = np.zeros(len(left), bool)
-        for i, (x, y) in enumerate(zip(left, right)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            at = np.searchsorted(x, y)
-            both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-            result[i] = 100 * both >= percent * (len(x) + len(y) - both)
+    def may_reach(a_size: pa.Array, b_size: pa.Array, a_bits: pa.Array, b_bits: pa.Array) -> pa.Array:
+        n, result = len(a_size), np.zeros(len(a_size), bool)
+        if n:
+            sizes = np.concatenate([a_size.to_numpy(), b_size.to_numpy()])
+            result[_within_bound(sizes, np.concatenate([_as_words(a_bits), _as_words(b_bits)]), np.arange(n), np.arange(n, 2 * n), percent)] = True
         return pa.array(result)
 
-    return (pairs.join(sets.toDF("a", "a_high", "a_grams"), ["a", "a_high"]).join(sets.toDF("b", "b_high", "b_grams"), ["b", "b_high"])
-            .where(reaches("a_grams", "b_grams")).select("a", "b"))
+    @F.arrow_udf("boolean")
+    def reaches(left: pa.Array, right: pa.Array) -> pa.Array:
+        sets = ((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(left, right))
+        return pa.array([_reaches(x, y, percent) for x, y in sets], pa.bool_())
+
+    sketched = pairs.join(sketches.toDF("a", "a_size", "a_bits"), "a").join(sketches.toDF("b", "b_size", "b_bits"), "b")
+    near = stored(sketched.where(may_reach("a_size", "b_size", "a_bits", "b_bits")).select("a", "b"), "near")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(classes.select("row", "doc_id", "high"), "row")
+    sets = stored(_exact_sets(documents, wanted, words), "sets")
+    return near.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b").where(reaches("a_grams", "b_grams")).select("a", "b")
 
 
 def _tile_candidates(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in one tile that their bitmaps don't rule out: a, a_high, b, b_high."""
+    """Pairs of different components in one tile that their sketches don't rule out: a, b."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_cells(batches):
-            node, high, size = (table[x].to_numpy() for x in ("node", "high", "n_shingles"))
-            group = table["component"].to_numpy()
-            bitmap = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(len(node), -1)
-            found = []
+            row, size, group = (table[x].to_numpy() for x in ("row", "n_shingles", "component"))
+            bitmap = _as_words(table["bitmap"])
+            for left, right in cell_pairs(table, 1 << 17):
+                other = group[left] != group[right]
+                left, right = left[other], right[other]
+                passed = _within_bound(size, bitmap, left, right, percent)
+                left, right = row[left[passed]], row[right[passed]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+
+    cells = in_cells(members, ["key"], "row").select("cell", "chunk", "mixed", "row", "n_shingles", "component", "bitmap")
+    return cells.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _similar_in_clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """All similar pairs (a, b) of different components within a cluster; `sets` has row, grams, cluster and component.
+
+    Where many sets are almost similar enough, each is sent once for a whole
+    cell of others and not once for every pair.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_cells(batches, 1):
+            row, group = table["row"].to_numpy(), table["component"].to_numpy()
+            grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+            size, bitmap = np.array([len(x) for x in grams]), _as_words(pa.array([_bitmap(x) for x in grams], pa.binary()))
             for left, right in cell_pairs(table, 1 << 17):
-                near = ((group[left] != group[right]) & (100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])))
-                left, right = left[near], right[near]
-                # Each bit that differs is an n-gram that only one set holds.
-                apart = np.bitwise_count(bitmap[left] ^ bitmap[right]).sum(axis=1, dtype=np.int64)
-                total = size[left] + size[right]
-                passed = (100 + percent) * apart <= (100 - percent) * total
-                left, right = left[passed], right[passed]
-                swap = node[left] > node[right]
-                found.append((np.where(swap, right, left), np.where(swap, left, right)))
-            left, right = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[left], high[left], node[right], high[right])], ["a", "a_high", "b", "b_high"])
-
-    cells = in_cells(members, ["key"], "node").select("cell", "chunk", "mixed", "node", "high", "n_shingles", "component", "bitmap")
-    return cells.mapInArrow(compare, "a long, a_high long, b long, b_high long").distinct()
+                other = group[left] != group[right]
+                left, right = left[other], right[other]
+                found = [i for i in _within_bound(size, bitmap, left, right, percent).tolist() if _reaches(grams[left[i]], grams[right[i]], percent)]
+                yield pa.RecordBatch.from_arrays([pa.array(row[left[found]]), pa.array(row[right[found]])], ["a", "b"])
+
+    cells = in_cells(sets, ["cluster"], "row", CELL_BYTES, F.length("grams")).select("cell", "chunk", "mixed", "row", "component", "grams")
+    return cells.mapInArrow(compare, "a long, b long")
+
+
+def _shared_tiles(signed: DataFrame) -> DataFrame:
+    """The tiles that hold different sets: key, row, and the smallest and largest row of the tile (low_end, high_end).
+
+    Tiles are first reduced to their ends, in every task before any exchange.
+    Few keys are shared, so a bitmap of them then spares most others the way.
+    """
+    tiles = signed.select(F.explode("keys").alias("key"), "row")
+    ends = stored(tiles.groupBy("key").agg(F.min("row").alias("low_end"), F.max("row").alias("high_end")).where("low_end < high_end"), "tile-ends")
+    bits = ends.select((F.col("key").bitwiseAND(F.lit(BITMAP_KEYS - 1))).alias("bit")).groupBy(F.shiftright("bit", 6).alias("place")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_KEYS // 64, np.int64)
+    bitmap[bits["place"].to_numpy()] = bits["bits"].to_numpy()
+    shared = signed.sparkSession.sparkContext.broadcast(bitmap)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"].flatten().to_numpy()
+            bit = keys & (BITMAP_KEYS - 1)
+            held = (shared.value[bit >> 6] >> (bit & 63)) & 1 == 1
+            rows = np.repeat(batch["row"].to_numpy(), batch["keys"].value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(keys[held]), pa.array(rows[held])], ["key", "row"])
+
+    return signed.select("keys", "row").mapInArrow(known, "key long, row long").join(ends, "key")
 
 
 def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -190,30 +254,30 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     an id are grouped by their own texts.  A row without an id takes the group of
     equal texts, but links no one.
     """
-    signed = stored(sign_documents(documents, words, percent), "signed")
+    signed = stored(sign_documents(documents, words, percent).withColumn("row", F.monotonically_increasing_id()), "signed")
+    # Equal sets form a class, which the row with the smallest id represents.
     classes = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "high", "low")
-                     .agg(F.min("doc_id").cast("long").alias("node"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap")), "classes")
-    # The smallest and the largest member of a tile lead it; each member keeps the leader met in most tiles.
-    tile = classes.select("node", "high", F.explode("keys").alias("key"))
-    whole = Window.partitionBy("key")
-    who = F.struct("node", "high")
-    members = stored(tile.select("key", "node", "high", F.min(who).over(whole).alias("low_end"), F.max(who).over(whole).alias("high_end"))
-                     .where("low_end <> high_end"), "members")
-    met = (members.select("node", "high", F.explode(F.array("low_end", "high_end")).alias("leader")).where("leader <> struct(node, high)")
-           .groupBy("node", "high", "leader").count()
-           .groupBy("node", "high").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-           .select(F.col("node").alias("a"), F.col("high").alias("a_high"), F.col("leader.node").alias("b"), F.col("leader.high").alias("b_high")))
-    sets = stored(_exact_sets(documents, members.select("node", "high"), words), "sets")
-    links = stored(_similar(met, sets, percent), "similar")
+                     .agg(F.min(F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row")).alias("least")).select("n_shingles", "high", "low", "least.*"), "classes")
+    chosen = signed.join(classes.select("row"), "row")
+    members = stored(_shared_tiles(chosen), "members")
+    sketches = chosen.select("row", "n_shingles", "bitmap").join(members.select("row").distinct(), "row", "left_semi")
+    sketches = stored(sketches, "sketches")
+    # The ends of a tile lead it; each member meets the leader that it shares most tiles with.
+    met = (members.select(F.col("row").alias("a"), F.explode(F.array("low_end", "high_end")).alias("b")).where("a <> b")
+           .groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    links = stored(_similar_pairs(documents, classes, met, sketches, words, percent), "similar")
     joined = connected_components(links)
-    placed = members.select("key", "node", "high").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = members.select("key", "row").join(joined.toDF("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     open_tiles = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-    waiting = placed.join(open_tiles, "key", "left_semi").join(classes.select("node", "high", "n_shingles", "bitmap"), ["node", "high"])
-    rest = _similar(stored(_tile_candidates(stored(waiting, "waiting"), percent), "candidates"), sets, percent)
-    final = connected_components(links.unionByName(rest))
-    # Rows find their class by content and the class its component by node.
-    labels = classes.select("n_shingles", "high", "low", "node").join(final, "node", "left").select(
-        "n_shingles", "high", "low", F.coalesce("component", "node").alias("component_id"))
+    waiting = stored(placed.join(open_tiles, "key", "left_semi"), "waiting")
+    clusters = connected_components(_tile_candidates(waiting.join(sketches, "row"), percent)).toDF("row", "cluster")
+    sets = _exact_sets(documents, clusters.join(classes.select("row", "doc_id", "high"), "row").select("row", "doc_id", "high"), words)
+    sets = stored(sets.join(clusters, "row").join(joined.toDF("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row")), "sets")
+    final = connected_components(links.unionByName(_similar_in_clusters(sets, percent))).toDF("row", "component")
+    # Rows find their class by content, and a component is named after its smallest id.
+    placed = classes.join(final, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = placed.join(names, "component").select("n_shingles", "high", "low", "component_id")
     return (signed.select("doc_id", "n_shingles", "high", "low").join(labels, ["n_shingles", "high", "low"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

@@ -12,25 +12,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_ROWS = 512
 
 
-def in_cells(rows: DataFrame, keys: list[str], identity: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def in_cells(rows: DataFrame, keys: list[str], identity: str, chunk_rows: int = CHUNK_ROWS, load: Column | None = None) -> DataFrame:
     """Copy each row to the cells it takes part in, dealt out and sorted by cell.
 
     Adds `cell` (long), `chunk` and `mixed`.  Tiles of one row are left out.  In a
-    mixed cell only rows of different chunks form pairs.
+    mixed cell only rows of different chunks form pairs.  A row counts as `load`
+    rows if that is given.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where("_size > 1")
-    chunks = F.ceil(F.col("_size") / chunk_rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.sum(F.lit(1) if load is None else load).alias("_load")).where("_size > 1")
+    chunks = F.ceil(F.col("_load") / chunk_rows)
     copied = (rows.join(sizes, keys).withColumn("_chunks", chunks)
               .withColumn("chunk", F.pmod(F.xxhash64(identity, F.lit("chunk")), F.col("_chunks")))
               .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1))))
     cell = F.xxhash64(*keys, F.least("chunk", "_other"), F.greatest("chunk", "_other"))
-    copied = copied.withColumn("cell", cell).withColumn("mixed", F.col("chunk") != F.col("_other")).drop("_size", "_chunks", "_other")
+    copied = copied.withColumn("cell", cell).withColumn("mixed", F.col("chunk") != F.col("_other")).drop("_size", "_load", "_chunks", "_other")
     return copied.repartition("cell").sortWithinPartitions("cell")
 
 
