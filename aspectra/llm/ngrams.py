@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from aspectra.llm.components import connected_components, stored
 from aspectra.llm.textbytes import ASCII_LOWER, SPACE, byte_blocks, mix, word_hashes, word_starts
-from aspectra.llm.tiles import cell_pairs, in_cells, whole_cells
+from aspectra.llm.tiles import cell_pairs, in_cells, join_labels, whole_cells
 
 BITMAP_BITS = 2048
 BAND_RATIO = 1.6
@@ -182,25 +182,34 @@ def _similar_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, s
     return near.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b").where(reaches("a_grams", "b_grams")).select("a", "b")
 
 
+def _links(row: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
+    """One link (a, b) from each row to the first of its group."""
+    other = np.flatnonzero(label != np.arange(len(label)))
+    return pa.RecordBatch.from_arrays([pa.array(row[label[other]]), pa.array(row[other])], ["a", "b"])
+
+
 def _tile_candidates(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in one tile that their sketches don't rule out: a, b."""
+    """Links (a, b) that join all pairs of different components in one tile that their sketches don't rule out.
+
+    A group of many near copies gives one link for each of them, not one for each pair.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_cells(batches):
             row, size, group = (table[x].to_numpy() for x in ("row", "n_shingles", "component"))
-            bitmap = _as_words(table["bitmap"])
+            bitmap, label = _as_words(table["bitmap"]), np.arange(len(row))
             for left, right in cell_pairs(table, 1 << 17):
-                other = group[left] != group[right]
-                left, right = left[other], right[other]
+                open_pairs = (group[left] != group[right]) & (label[left] != label[right])
+                left, right = left[open_pairs], right[open_pairs]
                 passed = _within_bound(size, bitmap, left, right, percent)
-                left, right = row[left[passed]], row[right[passed]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+                label = join_labels(label, left[passed], right[passed])
+            yield _links(row, label)
 
     cells = in_cells(members, ["key"], "row").select("cell", "chunk", "mixed", "row", "n_shingles", "component", "bitmap")
     return cells.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _similar_in_clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """All similar pairs (a, b) of different components within a cluster; `sets` has row, grams, cluster and component.
+    """Links (a, b) that join all similar pairs within a cluster; `sets` has row, grams, cluster and component.
 
     Where many sets are almost similar enough, each is sent once for a whole
     cell of others and not once for every pair.
@@ -210,11 +219,13 @@ def _similar_in_clusters(sets: DataFrame, percent: int) -> DataFrame:
             row, group = table["row"].to_numpy(), table["component"].to_numpy()
             grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
             size, bitmap = np.array([len(x) for x in grams]), _as_words(pa.array([_bitmap(x) for x in grams], pa.binary()))
-            for left, right in cell_pairs(table, 1 << 17):
-                other = group[left] != group[right]
-                left, right = left[other], right[other]
+            label = np.arange(len(row))
+            for left, right in cell_pairs(table, 1 << 14):
+                open_pairs = (group[left] != group[right]) & (label[left] != label[right])
+                left, right = left[open_pairs], right[open_pairs]
                 found = [i for i in _within_bound(size, bitmap, left, right, percent).tolist() if _reaches(grams[left[i]], grams[right[i]], percent)]
-                yield pa.RecordBatch.from_arrays([pa.array(row[left[found]]), pa.array(row[right[found]])], ["a", "b"])
+                label = join_labels(label, left[found], right[found])
+            yield _links(row, label)
 
     cells = in_cells(sets, ["cluster"], "row", CELL_BYTES, F.length("grams")).select("cell", "chunk", "mixed", "row", "component", "grams")
     return cells.mapInArrow(compare, "a long, b long")

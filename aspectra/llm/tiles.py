@@ -79,3 +79,20 @@ def cell_pairs(table: pa.Table, most: int = 1 << 19) -> Iterator[tuple[np.ndarra
         wanted = ~mixed[right] | (chunk[left] != chunk[right])
         yield left[wanted], right[wanted]
         start = stop
+
+
+def join_labels(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Give both ends of each link, and all that had the label of one of them, the smaller of their labels.
+
+    Labels are positions, and each labelled position carries its own label.
+    """
+    label = label.copy()
+    while True:
+        a, b = label[left], label[right]
+        apart = a != b
+        if not apart.any():
+            return label
+        left, right = left[apart], right[apart]
+        np.minimum.at(label, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (label[label] != label).any():
+            label = label[label]
