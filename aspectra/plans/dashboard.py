@@ -121,10 +121,10 @@ from g
 """
 
 LENGTH_TREND_SQL = f"""
-with p as (select * from ({FINAL_PREDICTIONS_SQL}) where overall_sentiment <> 'error'),
+with p as ({FINAL_PREDICTIONS_SQL}),
 t as (select feedback_id, feedback from feedback_labelled qualify row_number() over (partition by feedback_id) = 1),
 xy as (select p.model, len(regexp_extract_all(coalesce(t.feedback, ''), '[^\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+')) as x,
-              len(p.detected_aspects) as y from p left join t using (feedback_id))
+              case when p.overall_sentiment = 'error' then 0 else len(p.detected_aspects) end as y from p left join t using (feedback_id))
 select model, count(*)::bigint as n,
        case when count(*) > 2 and var_pop(x) > 0 then regr_slope(y, x) end as slope,
        case when count(*) > 2 and var_pop(x) > 0 then regr_intercept(y, x) end as intercept
@@ -140,7 +140,7 @@ a as (select model, count(*) as rows, count(*) filter (where len(detected_aspect
 select model,
        case when pos + neg + neu = 0 then null when pos >= neg and pos >= neu then 'positive'
             when neg >= neu then 'negative' else 'neutral' end as dominant,
-       floor(100.0 * covered / rows)::int as coverage_pct, 100.0 * neg / rows as negative_pct,
+       (100 * covered // rows)::int as coverage_pct, 100.0 * neg / rows as negative_pct,
        100.0 * neg / rows > 60 as alert
 from a
 """

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aspectra.functions import jsondecode, text
+from aspectra.sources.jsonarray import read_array_records
 from aspectra.taxonomy import TELECOM, Taxonomy
 
 # Cell values that spreadsheets and data frames write for a missing value.
@@ -144,15 +145,12 @@ def read_labelled_json(spark: SparkSession, path: str, multi_line: bool = True)
 
 
 def read_labelled_array(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON array that has each record on a line of its own.
+    """Read one JSON array per file, in any layout.
 
-    The result is that of `read_labelled_json`, but a large file is split among
-    tasks, while an array in any other layout has to be parsed by one.
+    The result is that of `read_labelled_json`, but a large file is split among tasks.
     """
     schema = T.StructType([*LABELLED_CSV_SCHEMA.fields, T.StructField("id", T.LongType())])
-    # What stands before and after a record are the array's brackets and commas.
-    record = F.regexp_extract("value", r"(?s)\{.*\}", 0)
-    raw = spark.read.text(path, lineSep="\n").select(record.alias("record")).where("record <> ''").select(F.from_json("record", schema).alias("r")).select("r.*")
+    raw = read_array_records(spark, path).select(F.from_json("record", schema).alias("r")).select("r.*")
     return raw.withColumn("feedback_id", F.coalesce("feedback_id", "id")).drop("id")
 
 
