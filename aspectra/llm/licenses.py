@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aspectra.llm.arrays import running_sum
+
 from aspectra.llm.urls import LOWER, UPPER
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -113,11 +115,15 @@ def _may_mention() -> str:
 def _spans(text: Column, rule: Column) -> Column:
     """Where a rule's expression matches: start and end in characters, with the rule's own fields."""
     matched = F.call_function("regexp_extract_all", text, rule["regex"], F.lit(0))
-    between = F.call_function("split", text, rule["regex"])
-    lengths = lambda items, n: F.aggregate(F.slice(items, F.lit(1), n), F.lit(0), lambda total, x: total + F.length(x))
-    return F.transform(matched, lambda found, i: F.struct(
-        rule["priority"].alias("priority"), F.length(found).alias("size"), rule["place"].alias("place"),
-        (lengths(between, i + 1) + lengths(matched, i)).alias("start"), rule["label"].alias("label"), rule["sure"].alias("sure")))
+
+    def placed(hits: Column) -> Column:
+        gaps = F.slice(F.call_function("split", text, rule["regex"]), F.lit(1), F.size(hits))
+        ends = running_sum(F.zip_with(gaps, hits, lambda gap, hit: (F.length(gap) + F.length(hit)).cast("long")))
+        return F.zip_with(ends, hits, lambda end, hit: F.struct(
+            rule["priority"].alias("priority"), F.length(hit).alias("size"), rule["place"].alias("place"),
+            (end - F.length(hit)).alias("start"), rule["label"].alias("label"), rule["sure"].alias("sure")))
+
+    return F.flatten(F.transform(F.filter(F.array(matched), lambda hits: F.size(hits) > 0), placed))
 
 
 def _detections(text: Column) -> Column:
