@@ -4,7 +4,8 @@ Cleaning, tokenising and stopword removal are column expressions.
 Lemmatisation looks tokens up in a lemma table (word, pos, lemma), which is as
 large as a language's dictionary whatever the number of texts.  Each executor
 gets the table once, and tokens are looked up a column batch at a time, with no
-join and no shuffle.
+join and no shuffle.  A table of more words than executors should hold is joined
+to the tokens instead.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectra.functions import lexicon, text
+from aspectra.operators.lookup import MAX_BROADCAST_ROWS
 
 POS_PRIORITY = ("n", "v", "a", "r")
 
@@ -43,14 +45,27 @@ def replace_items(lists: pa.Array, words: pa.Array, lemmas: pa.Array) -> pa.Arra
     return pa.ListArray.from_arrays(offsets, pc.coalesce(found, items), mask=pc.is_null(lists))
 
 
+def _joined_lemmas(df: DataFrame, known: DataFrame, tokens_col: str, out_col: str) -> DataFrame:
+    """Look every token up by a join and put the lemmas back in order; stored, so that row numbers stay the same."""
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    places = rows.select("_row", F.posexplode(tokens_col).alias("place", "word")).join(known, "word", "left")
+    placed = F.array_sort(F.collect_list(F.struct("place", F.coalesce("lemma", "word").alias("lemma"))))["lemma"]
+    found = places.groupBy("_row").agg(placed.alias("_lemmas"))
+    return rows.join(found, "_row", "left").select(*df.columns, F.coalesce("_lemmas", tokens_col).alias(out_col))
+
+
 def lemmatize(df: DataFrame, lookup: DataFrame, tokens_col: str = "kept", out_col: str = "lemmas",
-              domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS) -> DataFrame:
+              domain_terms: Iterable[str] = lexicon.DOMAIN_TERMS, max_words: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Replace each token by its lemma (domain terms unchanged); order and length kept, null for null.
 
-    `lookup` has one row per word (see `lemma_lookup`).
+    `lookup` has one row per word (see `lemma_lookup`).  Up to `max_words` of them
+    go to every executor; more are joined.
     """
-    known = lookup.where(~F.col("word").isin(*domain_terms) & F.col("lemma").isNotNull()).select("word", "lemma").toPandas()
-    shared = df.sparkSession.sparkContext.broadcast((list(known["word"]), list(known["lemma"])))
+    known = lookup.where(~F.col("word").isin(*domain_terms) & F.col("lemma").isNotNull()).select("word", "lemma")
+    held = known.limit(max_words + 1).toPandas()
+    if len(held) > max_words:
+        return _joined_lemmas(df, known, tokens_col, out_col)
+    shared = df.sparkSession.sparkContext.broadcast((list(held["word"]), list(held["lemma"])))
 
     @F.arrow_udf("array<string>")
     def lemmas_of(tokens: pa.Array) -> pa.Array:

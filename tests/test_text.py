@@ -1,5 +1,6 @@
 """Text rules: cleaning, tokenising, stopwords, lemmas and noise flags."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from aspectra.functions import text
@@ -44,24 +45,27 @@ def test_remove_stopwords_keeps_negations_and_repeats(spark):
     assert one(spark, f, "I cant call") == ["cannot", "call"]
 
 
-def test_lemmatize_priority_and_protected_terms(spark):
+# The lemma table goes to every executor, or is joined when it has more words than allowed.
+@pytest.mark.parametrize("max_words", [100, 0])
+def test_lemmatize_priority_and_protected_terms(spark, max_words):
     entries = spark.createDataFrame(
         [("calls", "v", "call-v"), ("calls", "n", "call"), ("better", "a", "good"), ("recharge", "n", "recharg"),
          ("better", "a", "good")], "word string, pos string, lemma string")
     lookup = normalize.lemma_lookup(entries)
     df = spark.createDataFrame([(1, ["calls", "better", "recharge", "other"]), (2, [])],
                                "feedback_id long, kept array<string>")
-    out = {r["feedback_id"]: r["lemmas"] for r in normalize.lemmatize(df, lookup).collect()}
+    out = {r["feedback_id"]: r["lemmas"] for r in normalize.lemmatize(df, lookup, max_words=max_words).collect()}
     assert out[1] == ["call", "good", "recharge", "other"]
     assert out[2] == []
 
 
-def test_lemmatize_keeps_null_and_empty_lists(spark):
+@pytest.mark.parametrize("max_words", [100, 0])
+def test_lemmatize_keeps_null_and_empty_lists(spark, max_words):
     entries = spark.createDataFrame([("drops", "n", "drop"), ("went", "v", "go")], "word string, pos string, lemma string")
     df = spark.createDataFrame([(1, ["went", "drops", "went"]), (2, None), (3, []), (4, ["went", None, "x"])],
                                "feedback_id long, kept array<string>")
     for lookup, first in ((entries, ["go", "drop", "go"]), (entries.limit(0), ["went", "drops", "went"])):
-        out = {r["feedback_id"]: r["lemmas"] for r in normalize.lemmatize(df, normalize.lemma_lookup(lookup)).collect()}
+        out = {r["feedback_id"]: r["lemmas"] for r in normalize.lemmatize(df, normalize.lemma_lookup(lookup), max_words=max_words).collect()}
         assert out[1] == first and out[2] is None and out[3] == [] and out[4][1:] == [None, "x"]
 
 
