@@ -1,5 +1,6 @@
 """URL rules, WARC archives, license scans and packing on small made-up rows."""
 
+import glob
 import hashlib
 import os
 import zlib
@@ -23,22 +24,63 @@ def test_url_verdicts(spark):
     assert urls.judge_urls(frame.limit(0), urls.SITE_RULES, [], {}).count() == 0
 
 
+def parse_warc(data):
+    """The records of a WARC file, read one after the other by their stated lengths: (fields, block, all bytes)."""
+    found, at = [], 0
+    while at < len(data):
+        end = data.index(b"\r\n\r\n", at) + 4
+        version, *lines = data[at:end - 4].decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        stop = end + int(fields["Content-Length"])
+        assert version == "WARC/1.1" and data[stop:stop + 4] == b"\r\n\r\n"
+        found.append((fields, data[end:stop], data[at:stop + 4]))
+        at = stop + 4
+    return found
+
+
 def test_archive_gives_back_every_record(spark, scratch):
     long, short = "<p>é</p>" * 40, "short"
-    pages = [(5, "http://a/\r\nX: y", long, 1), (3, "http://b/", long, 1), (8, None, long, 1), (1, "http://c/", short, 1), (2, "http://c/", short, 1), (4, "u", None, 1), (None, "v", long, 1)]
+    # The last page quotes the bytes that part two records, one with a stated length of its own.
+    quote = "a\r\n\r\nWARC/1.1\r\nContent-Length: 9999\r\n\r\nb\r\n\r\nWARC/1.1\r\n" + "é" * 99
+    pages = [(5, "http://a/\r\nX: y", long, 1), (3, "http://b/é", long, 1), (8, None, long, 1), (1, "http://c/", short, 1), (2, "http://c/", short, 1), (4, "u", None, 1),
+             (None, "v", long, 1), (9, "w", quote, 1)]
     folder = os.path.join(scratch, "archive")
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string, payload int"), folder)
-    assert spark.read.parquet(f"{folder}/payloads").count() == 3
-    found = {r["page_id"]: r for r in warc.read_archive(spark, folder).collect()}
+    assert spark.read.parquet(f"{folder}/payloads").count() == 4
+    archive = warc.read_archive(spark, folder)
+    found = {r["page_id"]: r for r in archive.collect()}
     assert len(found) == len(pages)
     for page, _, html, _ in pages:
         payload, row = (html or "").encode(), found[page]
         assert bytes(row["payload"]) == payload and row["payload_digest"] == hashlib.sha256(payload).hexdigest()
-        header = bytes(row["header"]).decode()
-        assert bytes(row["record"]) == bytes(row["header"]) + payload + b"\r\n\r\n"
-        assert header.endswith("\r\n\r\n") and f"Content-Length: {len(payload)}\r\n" in header
+        [(fields, block, _)] = parse_warc(bytes(row["record"]))
+        message, body = block.split(b"\r\n\r\n", 1)
+        assert message.startswith(b"HTTP/1.1 200 OK\r\n") and message.endswith(b"Content-Length: %d" % len(payload))
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Target-URI"} <= set(fields)
         revisits = html == long and page != 3
-        assert ("WARC-Type: revisit" in header) == revisits == ("WARC-Refers-To: <urn:page:3>" in header)
+        assert fields["WARC-Type"] == ("revisit" if revisits else "response") and body == (b"" if revisits else payload)
+        assert fields.get("WARC-Refers-To") == ("<urn:page:3>" if revisits else None) and ("WARC-Profile" in fields) == revisits
+
+    warc.export_warc(archive, os.path.join(scratch, "files"))
+    files = sorted(glob.glob(os.path.join(scratch, "files", "part-*")))
+    written = [record for name in files for record in parse_warc(open(name, "rb").read())]
+    assert sorted(raw for _, _, raw in written) == sorted(bytes(r["record"]) for r in found.values())
+    read = [(r["record_id"], bytes(r["header"]) + bytes(r["block"]) + b"\r\n\r\n") for r in warc.read_warc(spark, os.path.join(scratch, "files")).collect()]
+    assert sorted(read) == sorted((fields["WARC-Record-ID"], raw) for fields, _, raw in written)
+
+
+def test_files_are_read_in_parts(spark, scratch):
+    pages = [(i, "u", f"{i}\r\n\r\nWARC/1.1\r\n" * (i % 7)) for i in range(300)]
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archive")
+    archive = warc.read_archive(spark, f"{scratch}/archive").coalesce(1)
+    warc.export_warc(archive, f"{scratch}/files")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = sorted(bytes(r["header"]) + bytes(r["block"]) + b"\r\n\r\n" for r in warc.read_warc(spark, f"{scratch}/files").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == sorted(bytes(r["record"]) for r in archive.collect())
 
 
 def test_license_labels(spark):
