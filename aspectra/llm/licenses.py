@@ -139,9 +139,25 @@ def _detections(text: Column) -> Column:
 
 
 def _undominated(found: Column) -> Column:
-    rank = lambda x: F.struct(x["priority"], x["size"], x["place"])
-    inside = lambda a, b: (b["start"] <= a["start"]) & (b["start"] + b["size"] >= a["start"] + a["size"])
-    return F.filter(found, lambda a: ~F.exists(found, lambda b: inside(a, b) & (rank(b) > rank(a))))
+    """Distinct labels and best confidence of the detections that lie in none of higher rank: labels, sure.
+
+    In order of start, with longer, higher and later rules first, whatever a
+    detection can lie in comes before it.  So one pass is enough that knows, for
+    each priority, how far detections of at least that priority have reached.
+    """
+    top = max(p for p, *_ in signature_rules())
+    ordered = F.array_sort(F.transform(found, lambda x: F.struct(
+        x["start"].alias("start"), (-x["start"] - x["size"]).alias("back"), (-x["priority"]).alias("low"), (-x["place"]).alias("after"),
+        x["label"].alias("label"), x["sure"].alias("sure"))))
+
+    def step(state: Column, x: Column) -> Column:
+        end, inside = -x["back"], F.get(state["reach"], -x["low"]) >= -x["back"]
+        reach = F.array(*[F.when(-x["low"] >= p, F.greatest(F.get(state["reach"], F.lit(p)), end)).otherwise(F.get(state["reach"], F.lit(p))) for p in range(top + 1)])
+        grown = F.when(F.array_contains(state["labels"], x["label"]), state["labels"]).otherwise(F.array_append(state["labels"], x["label"]))
+        return F.when(inside, state).otherwise(F.struct(reach.alias("reach"), grown.alias("labels"), F.greatest(state["sure"], x["sure"]).alias("sure")))
+
+    start = F.struct(F.array(*[F.lit(-1).cast("long")] * (top + 1)).alias("reach"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("sure"))
+    return F.aggregate(ordered, start, step)
 
 
 def _base_places(words: Column) -> Column:
@@ -176,8 +192,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_words", "base", _undominated(F.col("found")).alias("found"))
             .select("doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.start").alias("first_word"),
                     F.array_max("base.start").alias("last_word"), F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
-                    F.array_join(F.array_sort(F.array_union("base.label", F.coalesce("found.label", F.array().cast("array<string>")))), ",").alias("labels"),
-                    F.greatest(F.when(F.size("base") > 0, 0.85).otherwise(0.0), F.coalesce(F.array_max("found.sure"), F.lit(0.0))).alias("score")))
+                    F.array_join(F.array_sort(F.array_union("base.label", F.coalesce("found.labels", F.array().cast("array<string>")))), ",").alias("labels"),
+                    F.greatest(F.when(F.size("base") > 0, 0.85).otherwise(0.0), F.coalesce("found.sure", F.lit(0.0))).alias("score")))
 
 
 def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

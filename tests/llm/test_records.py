@@ -92,6 +92,12 @@ def test_license_labels(spark):
         (8, 0, None, None, "", "cc-by-nc-4.0"), (2, 0, None, None, "", ""), (0, 0, None, None, "", ""), (0, 0, None, None, "", ""), (2, 0, None, None, "", "")]
 
 
+def test_very_many_mentions_in_one_text(spark):
+    text = "Uses the MIT License. GNU Lesser General Public License v3, Apache License 2.0; " * 20_000
+    row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row["n_base"], row["labels"]) == (60_000, "apache,apache-2.0,gpl,lgpl-3.0,mit")
+
+
 def spellings(expression):
     """Everything that an expression of groups, alternatives, character sets and optional parts matches."""
     def alternatives(at):
