@@ -6,7 +6,8 @@ many pieces there are of each length, at most one number per possible length.
 From these counts the driver plans recipes: a recipe is a list of lengths that
 share a sequence, with the number of sequences made by it.  The largest length
 left is completed exactly where one, two or three other lengths add up to its
-gap; what has no exact complement is filled by best fit.
+gap, which an index of their sums tells; what has no exact complement is filled
+by best fit.
 
 Pieces then find their place by their rank among those of equal length.  Ranks
 come in two levels, within hash groups and over the groups' sizes, so that a
@@ -81,27 +82,58 @@ def document_pieces(documents: DataFrame, definition: str, capacity: int = SEQUE
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def _complement(left: np.ndarray, gap: int) -> list[int] | None:
-    """One, two or three available lengths that add up to the gap, the largest first."""
-    if left[gap]:
-        return [gap]
+class SumIndex:
+    """Which one, two or three available lengths add up to a gap.
 
-    def pair(total: int, most: int) -> list[int] | None:
-        first = np.arange(min(most, total - 1), (total - 1) // 2, -1)
-        fits = np.flatnonzero((left[first] > 0) & (left[total - first] > 0) & ((first * 2 != total) | (left[first] > 1)))
-        return [int(first[fits[0]]), int(total - first[fits[0]])] if len(fits) else None
+    Pairs of lengths are filed under their sum, the larger member descending; a
+    triple is a length and a pair filed under the rest.  Lengths only ever get
+    used up, so each sum remembers how far its combinations are gone for good.
+    """
 
-    if found := pair(gap, gap):
-        return found
-    for largest in np.flatnonzero(left[:max(1, gap - 1)])[::-1].tolist():
-        if 3 * largest < gap:
-            return None
-        left[largest] -= 1
-        found = pair(gap - largest, largest)
-        left[largest] += 1
-        if found:
-            return [largest, *found]
-    return None
+    def __init__(self, left: np.ndarray):
+        """`left` holds how many pieces there are of each length; the caller lowers it in place."""
+        self.left = left
+        lengths = np.flatnonzero(left).astype(np.int32)
+        high, low = np.tril_indices(len(lengths))
+        larger, total = lengths[high], lengths[high] + lengths[low]
+        larger, total = larger[total < len(left)], total[total < len(left)]
+        order = np.lexsort((-larger, total))
+        self.larger = larger[order]
+        self.end = np.searchsorted(total[order], np.arange(len(left)), "right")
+        self.first_pair = np.searchsorted(total[order], np.arange(len(left)))
+        self.first_triple = np.arange(len(left)) - 2
+
+    def _pair(self, total: int, begin: int) -> int | None:
+        """The place of the first available pair of a sum, from a place on."""
+        larger = self.larger[begin:self.end[total]]
+        fits = (self.left[larger] > (2 * larger == total)) & (self.left[total - larger] > 0)
+        at = int(fits.argmax()) if len(fits) else 0
+        return begin + at if len(fits) and fits[at] else None
+
+    def _members(self, total: int, place: int) -> list[int]:
+        return [int(self.larger[place]), total - int(self.larger[place])]
+
+    def complement(self, gap: int) -> list[int] | None:
+        """Available lengths that fill a gap exactly, as few as possible and the largest first."""
+        if self.left[gap]:
+            return [gap]
+        place = self._pair(gap, self.first_pair[gap])
+        self.first_pair[gap] = self.end[gap] if place is None else place
+        if place is not None:
+            return self._members(gap, place)
+        for largest in np.flatnonzero(self.left[:max(0, self.first_triple[gap]) + 1])[::-1].tolist():
+            if 3 * largest < gap:
+                break
+            self.first_triple[gap] = largest
+            rest = gap - largest
+            begin = self.first_pair[rest] + np.searchsorted(-self.larger[self.first_pair[rest]:self.end[rest]], -largest)
+            self.left[largest] -= 1
+            place = self._pair(rest, begin)
+            self.left[largest] += 1
+            if place is not None:
+                return [largest, *self._members(rest, place)]
+        self.first_triple[gap] = 0
+        return None
 
 
 def plan_recipes(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
@@ -109,13 +141,13 @@ def plan_recipes(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count
-    recipes = []
+    sums, recipes = SumIndex(left), []
     for length in range(capacity, 0, -1):
         while left[length]:
             left[length] -= 1
             members, gap = [length], capacity - length
             while gap:
-                exact = _complement(left, gap)
+                exact = sums.complement(gap)
                 fitting = exact or np.flatnonzero(left[:gap + 1])[-1:].tolist()
                 if not fitting:
                     break

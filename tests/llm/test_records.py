@@ -2,6 +2,7 @@
 
 import glob
 import hashlib
+import itertools
 import os
 import zlib
 
@@ -146,9 +147,30 @@ def test_packing_round_trip(spark):
         places.sort()
         assert [o for o, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))] and sum(n for _, n in places) <= 64
     assert sum(r["length"] for r in packed) == sum(map(len, want))
+    for i, text in [(i, t) for i, t, _ in rows if [x for x, _, _ in rows].count(i) == 1]:
+        pieces = sorted((r["piece"], r["start"], r["ids"]) for r in packed if r["doc_id"] == i)
+        ids = [x for _, _, part in pieces for x in part]
+        assert ids == plain.encode(text or "", add_special_tokens=False).ids + [0]
+        assert [start for _, start, _ in pieces] == [sum(len(part) for _, _, part in pieces[:n]) for n in range(len(pieces))]
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), definition).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_gaps_are_filled_wherever_lengths_allow(seed):
+    rng = np.random.default_rng(seed)
+    left = np.zeros(41, np.int64)
+    left[rng.integers(1, 41, 9)] = rng.integers(1, 4, 9)
+    sums = packing.SumIndex(left)
+    while left.any():
+        pieces = np.repeat(np.arange(41), left).tolist()
+        possible = {sum(some) for n in (1, 2, 3) for some in itertools.combinations(pieces, n)}
+        for gap in range(1, 41):
+            found = sums.complement(gap)
+            assert (found is not None) == (gap in possible)
+            assert found is None or (sum(found) == gap and all(found.count(x) <= left[x] for x in found))
+        left[rng.choice(np.flatnonzero(left))] -= 1
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_recipes_use_each_piece_once(seed):
     rng = np.random.default_rng(seed)
