@@ -5,7 +5,8 @@ windows that hold a run of five words at the same place as some item can be
 similar to one, and those runs are found by their hashes while the documents
 are read.  Each such window and each item gets a 64-bit SimHash.  Cut into one
 block more than bits may differ, two fingerprints within the radius agree in at
-least one block, so joining on size and block finds them all.  The similarity
+least one block, so joining on block and item finds them all; a window only
+meets the items that its runs named.  The similarity
 of what is found is then computed exactly from the five-word runs themselves,
 each weighted by its letters.
 
@@ -27,7 +28,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 18  # similar windows differ in 10 of 64 bits on average; 1 in 500 at the threshold in more than 18
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_ROWS = 2_000_000  # 16 bytes each; a larger benchmark is joined by shuffling
+BROADCAST_ROWS = 2_000_000  # under 50 bytes each; a larger benchmark is joined by shuffling
 
 
 def _words(text: str) -> Column:
@@ -113,8 +114,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     is nothing to name them by.  Other input columns are ignored.
     """
     items = benchmark.select("item_id", F.filter(_words("text"), lambda w: w != "").alias("item")).where(F.size("item") >= SHINGLE_WORDS).where("item_id is not null").distinct()
-    places = items.select(F.size("item").alias("n_words"), F.posexplode(F.transform(_run_starts(F.col("item")), lambda i: _run_hash(F.col("item"), i))).alias("place", "hash")).distinct()
-    near = F.broadcast if places.count() <= BROADCAST_ROWS else (lambda table: table)
+    places = items.select("item_id", F.size("item").alias("n_words"), F.posexplode(F.transform(_run_starts(F.col("item")), lambda i: _run_hash(F.col("item"), i))).alias("place", "hash")).distinct()
+    near = F.broadcast if places.count() + items.count() * (RADIUS + 1) <= BROADCAST_ROWS else (lambda table: table)
     # The longest word of a run is its anchor: only around anchors are runs looked up.
     longest = lambda run: F.array_max(F.transform(run, lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))))["word"]
     anchors = items.select(F.explode(F.transform(_shingles(F.col("item")), lambda run: F.xxhash64(longest(run)))).alias("anchor")).distinct()
@@ -133,16 +134,20 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     # A passage cut at an edge of its text is compared in the nearest window that fits, and a text shorter than the item as a whole.
     first = F.greatest(F.least(F.col("at") - lead - F.col("place"), size - F.col("n_words")), F.lit(0))
     windows = (runs.join(near(places), "hash")
-               .select("doc_id", first.alias("first_word"), "n_words", F.slice("words", first + lead + 1, F.least(F.col("n_words"), size)).alias("window")).distinct())
+               .select("doc_id", first.alias("first_word"), "n_words", F.slice("words", first + lead + 1, F.least(F.col("n_words"), size)).alias("window"), "item_id")
+               .groupBy("doc_id", "first_word", "n_words", "window").agg(F.collect_set("item_id").alias("items")))
     # Stored, so that votes, fingerprints and similarities are computed once and not again wherever they are used.
     windows = stored(windows.withColumn("votes", _votes(F.col("window"))), "windows")
     marked = stored(windows.withColumn("print", _fingerprint("votes")).drop("votes"), "prints")
     known = stored(items.select("item_id", "item", F.size("item").alias("n_words"), _votes(F.col("item")).alias("votes")), "items")
     known = stored(known.withColumn("item_print", _fingerprint("votes")).drop("votes"), "items")
-    pairs = stored(marked.select("*", F.inline(_blocks("print")))
-             .join(near(known.select("*", F.inline(_blocks("item_print")))), ["n_words", "block", "bits"])
-             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-             .select("doc_id", "item_id", "first_word", "n_words", "window", "item").distinct(), "passages")
+    # Blocks go to the executors without the items' words, which only the pairs found fetch.
+    blocks = known.select("item_id", "n_words", "item_print", F.inline(_blocks("item_print")))
+    within = stored(marked.select("*", F.explode("items").alias("item_id")).drop("items").select("*", F.inline(_blocks("print")))
+                    .join(near(blocks), ["item_id", "n_words", "block", "bits"])
+                    .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+                    .select("doc_id", "item_id", "first_word", "n_words", "window", "item_print").distinct(), "passages")
+    pairs = within.join(known.select("item_id", "n_words", "item_print", "item"), ["item_id", "n_words", "item_print"])
     similar = stored(pairs.withColumn("similarity", _similarity(F.col("window"), F.col("item"))), "similarities").where(F.col("similarity") >= SIMILARITY)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("_back"), "n_words"))
     return (similar.groupBy("doc_id", "item_id").agg(best.alias("best"))
