@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectra.operators import solver, tfidf
-from aspectra.operators.models import feature_lists, or_empty
+from aspectra.operators.termvectors import vectors
 
 DIM = 384
 SPARE = 64  # further directions that are followed, so that the last ones kept are right too
@@ -37,15 +37,15 @@ def principal_directions(features: DataFrame, count: int, width: int, dim: int =
     """
     followed = min(width, dim + SPARE)
 
-    def times_covariance(batch: pa.RecordBatch, point: np.ndarray, _: bool) -> tuple[float, np.ndarray]:
-        along, *entries = solver.products(batch, point.reshape(width, followed), 0)
-        return float((along * along).sum()), solver.weighted_sums(along, *entries, width, False).ravel()
+    def times_covariance(batch: pa.RecordBatch, point: np.ndarray) -> np.ndarray:
+        along, sums = solver.products(batch)
+        return sums(along(point.reshape(width, followed)), width).ravel()
 
-    partitions = max(1, -(-count // solver.ROWS_PER_PARTITION))
+    partitions = solver.partitions_for(count, width * followed)
     blocks = solver.pack_rows(features.select("indices", "values"), partitions).cache()
     basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, followed)))[0]
     for step in range(ROUNDS):
-        image = solver.total_loss(blocks, partitions, times_covariance, basis.ravel())[1].reshape(width, followed)
+        image = solver.total(blocks, partitions, times_covariance, basis.ravel(), width * followed).reshape(width, followed)
         if step < ROUNDS - 1:
             basis = np.linalg.qr(image)[0]
     blocks.unpersist()
@@ -72,6 +72,10 @@ class TextEncoder:
         return cls(spark.read.parquet(os.path.join(path, "vocabulary")), spark.read.parquet(os.path.join(path, "directions")))
 
 
+def term_vectors(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return vectors(texts, vocabulary.withColumn("scope", F.lit("text")), ("text",), F.lit(0))
+
+
 def train_encoder(texts: DataFrame, dim: int = DIM, max_features: int = tfidf.MAX_FEATURES) -> TextEncoder:
     """Learn an encoder from (feedback_id, processed_text)."""
     count = texts.count()
@@ -80,7 +84,7 @@ def train_encoder(texts: DataFrame, dim: int = DIM, max_features: int = tfidf.MA
     width = vocabulary.count()
     directions = np.zeros((0, dim))
     if width:
-        directions = principal_directions(feature_lists(tfidf.transform(counts, vocabulary), ("feedback_id",)), count, width, dim)
+        directions = principal_directions(term_vectors(texts, vocabulary), count, width, dim)
     table = pd.DataFrame({"term_index": np.arange(width, dtype="int32"), "direction": list(directions)})
     return TextEncoder(vocabulary, texts.sparkSession.createDataFrame(table, "term_index int, direction array<double>"))
 
@@ -102,6 +106,5 @@ def encode(texts: DataFrame, encoder: TextEncoder, key: str = "feedback_id") ->
             vectors[row] = weights[start:end] @ known[places[start:end]]
         return pa.ListArray.from_arrays(pa.array(np.arange(len(indices) + 1) * known.shape[1], pa.int32()), pa.array(vectors.ravel()))
 
-    features = feature_lists(tfidf.transform(tfidf.term_counts(texts, key=key), encoder.vocabulary, key=key), (key,))
-    rows = texts.select(key).join(features, key, "left").select(key, or_empty("indices", "int"), or_empty("values", "double"))
+    rows = term_vectors(texts.select(key, "processed_text"), encoder.vocabulary)
     return rows.select(key, project("indices", "values").alias("vector"))
