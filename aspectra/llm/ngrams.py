@@ -9,8 +9,8 @@ a tile, and no similar pair is missed.
 Texts with equal sets are first reduced to one representative.  Every
 representative is then compared with the leader that it shares most tiles with,
 which already joins most copies.  Only tiles that still hold several groups
-compare all their pairs.  Each comparison starts with sizes and fixed-size bitmaps
-of hashed n-grams: counting bits bounds the overlap from above.  What passes is
+compare all their pairs.  Each comparison starts with sizes and bitmaps of hashed
+n-grams, wider for larger sets: counting bits bounds the overlap from above.  What passes is
 verified by intersecting the sorted sets.  Groups come from connected components.
 """
 
@@ -29,6 +29,8 @@ from aspectra.llm.textbytes import ASCII_LOWER, SPACE, byte_blocks, mix, word_ha
 from aspectra.llm.tiles import cell_pairs, in_cells, join_labels, whole_cells
 
 BITMAP_BITS = 2048
+MOST_BITMAP_BITS = 1 << 17
+COMPARED_BYTES = 1 << 25  # bitmaps compared at once
 BAND_RATIO = 1.6
 BITMAP_KEYS = 1 << 25
 CELL_BYTES = 8_000_000
@@ -98,9 +100,47 @@ def _tile_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _bitmap(grams: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, np.uint8)
-    bits[(grams >> np.uint64(20)) % np.uint64(BITMAP_BITS)] = 1
-    return np.packbits(bits).tobytes()
+    """Whether an odd number of n-grams fall on each bit.
+
+    There is about a bit for each n-gram, so large sets don't all look alike.
+    """
+    bits = min(max(BITMAP_BITS, 1 << (len(grams) - 1).bit_length()), MOST_BITMAP_BITS)
+    hits = np.bincount(((grams >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((hits & 1).astype(np.uint8)).tobytes()
+
+
+class Sketches:
+    """Bitmaps of several widths, ready for comparisons of many pairs.
+
+    A bitmap folded in half is the one of half as many bits, so two of them are
+    compared in the width of the narrower one.
+    """
+
+    def __init__(self, bitmaps: pa.Array | pa.ChunkedArray):
+        every = bitmaps.to_pylist()
+        self.level = np.array([(8 * len(x) // BITMAP_BITS).bit_length() - 1 for x in every], np.int64)
+        self.by_level = {}
+        rows, words = np.zeros(0, np.int64), None
+        for level in range(int(self.level.max(initial=0)), -1, -1):
+            width = BITMAP_BITS // 64 << level
+            own = np.flatnonzero(self.level == level)
+            narrow = np.frombuffer(b"".join([every[i] for i in own]), np.uint64).reshape(-1, width)
+            words = narrow if words is None else np.concatenate([words[:, :width] ^ words[:, width:], narrow])
+            rows = np.append(rows, own)
+            place = np.zeros(len(every), np.int64)
+            place[rows] = np.arange(len(rows))
+            self.by_level[level] = place, words
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many bits differ in each pair; each is an n-gram, at least, that only one set holds."""
+        result, lower = np.zeros(len(left), np.int64), np.minimum(self.level[left], self.level[right])
+        for level in np.unique(lower).tolist():
+            place, words = self.by_level[level]
+            here, most = np.flatnonzero(lower == level), COMPARED_BYTES // (8 * words.shape[1])
+            for first in range(0, len(here), most):
+                some = here[first:first + most]
+                result[some] = np.bitwise_count(words[place[left[some]]] ^ words[place[right[some]]]).sum(axis=1, dtype=np.int64)
+        return result
 
 
 def sign_documents(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -136,22 +176,18 @@ def _exact_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(high, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
                                              ["doc_id", "high", "grams"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Stored, so that Spark knows how few ids there are and can leave the texts where they are.
+    ids = stored(wanted.select("doc_id").distinct(), "wanted")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
     # An id may come with several texts; only the representative's own set counts, once.
     found = texts.mapInArrow(sets, "doc_id long, high long, grams binary")
     return found.join(wanted, ["doc_id", "high"]).dropDuplicates(["row"]).select("row", "grams")
 
 
-def _within_bound(size: np.ndarray, bitmap: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+def _within_bound(size: np.ndarray, sketches: Sketches, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sets may reach the threshold, by their sizes and by the bits that only one bitmap has."""
     near = np.flatnonzero(100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right]))
-    # Each bit that differs is an n-gram that only one set holds.
-    apart = np.bitwise_count(bitmap[left[near]] ^ bitmap[right[near]]).sum(axis=1, dtype=np.int64)
-    return near[(100 + percent) * apart <= (100 - percent) * (size[left[near]] + size[right[near]])]
-
-
-def _as_words(bitmaps: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(bitmaps.to_pylist()), np.uint64).reshape(len(bitmaps), -1)
+    return near[(100 + percent) * sketches.apart(left[near], right[near]) <= (100 - percent) * (size[left[near]] + size[right[near]])]
 
 
 def _reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -167,7 +203,7 @@ def _similar_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, s
         n, result = len(a_size), np.zeros(len(a_size), bool)
         if n:
             sizes = np.concatenate([a_size.to_numpy(), b_size.to_numpy()])
-            result[_within_bound(sizes, np.concatenate([_as_words(a_bits), _as_words(b_bits)]), np.arange(n), np.arange(n, 2 * n), percent)] = True
+            result[_within_bound(sizes, Sketches(pa.chunked_array([a_bits, b_bits])), np.arange(n), np.arange(n, 2 * n), percent)] = True
         return pa.array(result)
 
     @F.arrow_udf("boolean")
@@ -188,7 +224,7 @@ def _links(row: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(row[label[other]]), pa.array(row[other])], ["a", "b"])
 
 
-def _tile_candidates(members: DataFrame, percent: int) -> DataFrame:
+def _tile_candidates(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all pairs of different components in one tile that their sketches don't rule out.
 
     A group of many near copies gives one link for each of them, not one for each pair.
@@ -196,15 +232,15 @@ def _tile_candidates(members: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_cells(batches):
             row, size, group = (table[x].to_numpy() for x in ("row", "n_shingles", "component"))
-            bitmap, label = _as_words(table["bitmap"]), np.arange(len(row))
+            bitmaps, label = Sketches(table["bitmap"]), np.arange(len(row))
             for left, right in cell_pairs(table, 1 << 17):
                 open_pairs = (group[left] != group[right]) & (label[left] != label[right])
                 left, right = left[open_pairs], right[open_pairs]
-                passed = _within_bound(size, bitmap, left, right, percent)
+                passed = _within_bound(size, bitmaps, left, right, percent)
                 label = join_labels(label, left[passed], right[passed])
             yield _links(row, label)
 
-    cells = in_cells(members, ["key"], "row").select("cell", "chunk", "mixed", "row", "n_shingles", "component", "bitmap")
+    cells = in_cells(members, ["key"], "row", details=sketches).select("cell", "chunk", "mixed", "row", "n_shingles", "component", "bitmap")
     return cells.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -218,12 +254,12 @@ def _similar_in_clusters(sets: DataFrame, percent: int) -> DataFrame:
         for table in whole_cells(batches, 1):
             row, group = table["row"].to_numpy(), table["component"].to_numpy()
             grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
-            size, bitmap = np.array([len(x) for x in grams]), _as_words(pa.array([_bitmap(x) for x in grams], pa.binary()))
+            size, bitmaps = np.array([len(x) for x in grams]), Sketches(pa.array([_bitmap(x) for x in grams], pa.binary()))
             label = np.arange(len(row))
             for left, right in cell_pairs(table, 1 << 14):
                 open_pairs = (group[left] != group[right]) & (label[left] != label[right])
                 left, right = left[open_pairs], right[open_pairs]
-                found = [i for i in _within_bound(size, bitmap, left, right, percent).tolist() if _reaches(grams[left[i]], grams[right[i]], percent)]
+                found = [i for i in _within_bound(size, bitmaps, left, right, percent).tolist() if _reaches(grams[left[i]], grams[right[i]], percent)]
                 label = join_labels(label, left[found], right[found])
             yield _links(row, label)
 
@@ -281,7 +317,7 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     placed = members.select("key", "row").join(joined.toDF("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     open_tiles = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
     waiting = stored(placed.join(open_tiles, "key", "left_semi"), "waiting")
-    clusters = connected_components(_tile_candidates(waiting.join(sketches, "row"), percent)).toDF("row", "cluster")
+    clusters = connected_components(_tile_candidates(waiting, sketches, percent)).toDF("row", "cluster")
     sets = _exact_sets(documents, clusters.join(classes.select("row", "doc_id", "high"), "row").select("row", "doc_id", "high"), words)
     sets = stored(sets.join(clusters, "row").join(joined.toDF("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row")), "sets")
     final = connected_components(links.unionByName(_similar_in_clusters(sets, percent))).toDF("row", "component")

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 CHUNK_ROWS = 512
 
 
-def in_cells(rows: DataFrame, keys: list[str], identity: str, chunk_rows: int = CHUNK_ROWS, load: Column | None = None) -> DataFrame:
+def in_cells(rows: DataFrame, keys: list[str], identity: str, chunk_rows: int = CHUNK_ROWS, load: Column | None = None,
+             details: DataFrame | None = None) -> DataFrame:
     """Copy each row to the cells it takes part in, dealt out and sorted by cell.
 
     Adds `cell` (long), `chunk` and `mixed`.  Tiles of one row are left out.  In a
     mixed cell only rows of different chunks form pairs.  A row counts as `load`
-    rows if that is given.
+    rows if that is given.  `details` has further columns for each `identity`; they
+    join rows that are already cut into cells, so wide ones are only sent there.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.sum(F.lit(1) if load is None else load).alias("_load")).where("_size > 1")
     chunks = F.ceil(F.col("_load") / chunk_rows)
@@ -32,6 +34,8 @@ def in_cells(rows: DataFrame, keys: list[str], identity: str, chunk_rows: int =
               .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1))))
     cell = F.xxhash64(*keys, F.least("chunk", "_other"), F.greatest("chunk", "_other"))
     copied = copied.withColumn("cell", cell).withColumn("mixed", F.col("chunk") != F.col("_other")).drop("_size", "_load", "_chunks", "_other")
+    if details is not None:
+        copied = copied.join(details, identity)
     return copied.repartition("cell").sortWithinPartitions("cell")
 
 

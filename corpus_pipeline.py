@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat an id, all stay if their document does.
     """
     groups = group_similar(docs, 5, 80)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    dropped = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

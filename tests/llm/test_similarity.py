@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,22 @@ def test_ngram_groups_match_brute_force(spark, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {d: (len(s), want[d]) for d, s in sets.items()}
 
 
+def test_sketches_part_large_sets_and_never_lose_a_similar_pair():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 63, size, np.uint64)) for size in (40, 1500, 2040, 5000, 12000, 12000, 12500, 40000, 200000)]
+    # Copies with as many other n-grams as a similarity of 0.8 allows.
+    copies = [np.unique(np.append(x[len(x) // 10 + 1:], rng.integers(0, 1 << 63, len(x) // 10, np.uint64))) for x in sets]
+    every = sets + copies
+    left, right = np.triu_indices(len(every), 1)
+    similar = [100 * len(np.intersect1d(every[a], every[b])) >= 80 * len(np.union1d(every[a], every[b])) for a, b in zip(left, right)]
+    assert sum(similar) > 5
+    sketches = ngrams.Sketches(pa.array([ngrams._bitmap(x) for x in every], pa.binary()))
+    passed = ngrams._within_bound(np.array([len(x) for x in every]), sketches, left, right, 80)
+    assert set(np.flatnonzero(similar)) <= set(passed)
+    # Unrelated sets of like size are told apart without their n-grams.
+    assert {(a % len(sets), b % len(sets)) for a, b in zip(left[passed], right[passed])} <= {(i, i) for i in range(len(sets))}
+
+
 def test_ngram_groups_of_an_empty_table(spark):
     assert ngrams.group_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
