@@ -78,7 +78,8 @@ def tokenize_expand(clean: Column,
     t = F.regexp_replace(t, r"(?<![^ ])cannot(?![^ ])", "can not")
     t = F.regexp_replace(t, r"(?<![^ ])gonna(?![^ ])", "gon na")
     t = F.regexp_replace(t, r"(?<![^ ])wanna(?![^ ])", "wan na")
-    tokens = F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, " "))
+    # Asked of `clean`, which is empty when `t` is, so that `t` is only computed once.
+    tokens = F.when(clean == "", F.array().cast("array<string>")).otherwise(F.split(t, " "))
     protected = set(domain_terms)
     expand = {k: v.split() for k, v in abbreviations.items() if k not in protected}
     if not expand:
