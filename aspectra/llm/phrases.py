@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aspectra.llm.components import stored
-from aspectra.llm.textbytes import ASCII_LOWER, byte_blocks, mix, word_hashes, word_starts
+from aspectra.llm.textbytes import ASCII_LOWER, BLOCK_BYTES, byte_blocks, mix, word_hashes, word_starts
 
 BITMAP_BITS = 1 << 25
-FILTER_ENTRIES = 1 << 20  # counted in a task before its filters are written
+FILTER_ENTRIES = 1 << 19  # counted in a task before its filters are written; it holds several copies of them
 SHARD_ENTRIES = 1 << 21
-BLOCK_BYTES = 1 << 22
+WORD_BLOCK_BYTES = 1 << 21  # a block's words are counted together; a task needs about 50 times as much memory
 RANK_BUCKETS = 32
 UNKNOWN = "und"
 
@@ -39,18 +39,18 @@ WORD = ~BREAK
 WORD[[9, 32]] = False
 
 
-def words_of(batch: pa.RecordBatch, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def words_of(batch: pa.RecordBatch, seed: int, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of (ids, piece, language, starts, bytes) of all words; `batch` has dictionary-coded languages and texts.
 
     Words of the same piece of text have the same number in `piece`.
     """
     languages = batch.column(0).to_numpy(zero_copy_only=False)
-    for rows, data, bounds in byte_blocks(batch.column(1), BLOCK_BYTES):
+    for rows, data, bounds in byte_blocks(batch.column(1), block_bytes):
         data = ASCII_LOWER[data]
         is_word = WORD[data]
         starts = word_starts(is_word, bounds)
         text = np.searchsorted(bounds, starts, "right") - 1
-        piece = np.cumsum(BREAK[data], dtype=np.int64)[starts] + text
+        piece = np.cumsum(BREAK[data], dtype=np.int32)[starts] + text
         # Another seed gives every byte another value, so that other words clash.
         yield word_hashes(data ^ np.uint8(seed), is_word, starts), piece, languages[rows][text], starts, data
 
@@ -72,7 +72,7 @@ def count_words(texts: DataFrame, seed: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list[str] = []
         for batch in with_codes(batches, names):
-            for ids, _, lang, starts, data in words_of(batch, seed):
+            for ids, _, lang, starts, data in words_of(batch, seed, WORD_BLOCK_BYTES):
                 ends = np.append(np.flatnonzero(~WORD[data]), len(data))
                 ends = np.minimum(ends[np.searchsorted(ends, starts)], np.append(starts[1:], len(data)))
                 order = np.lexsort((ids, lang))
